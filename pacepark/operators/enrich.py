@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pacepark.functions.payload import number_text
 from pacepark.schemas import PROMPT_FIELDS
+from pacepark.session import ship_package
 
 # Fixed instructions sent ahead of the labelled fields.
 INSTRUCTIONS = (
@@ -76,6 +77,7 @@ def summarize(activities: DataFrame, model: Model) -> DataFrame:
 
     Rows with an incomplete prompt get NULL and no model call.
     """
+    ship_package(activities.sparkSession)
     prompts = activities.select("id", prompt_fields(activities).alias("prompt"))
     return prompts.mapInPandas(_infer(model), "id bigint, athlete_intelligence string, error string")
 

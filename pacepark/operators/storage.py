@@ -114,6 +114,11 @@ def merge_upsert(
     source row are rewritten. Returns the rewritten partition values.
     """
     key = list(key)
+    # The source is read several times below: write it once so its plan
+    # (parsing, ranking, model calls) is never evaluated twice.
+    overwrite(source, f"{staging}/source")
+    source = spark.read.parquet(f"{staging}/source")
+    staging = f"{staging}/partitions"
     reject_duplicate_keys(source, key)
     target = read(spark, path)
     src_keys = source.select(*key).withColumn("_hit", F.lit(True))

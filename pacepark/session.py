@@ -12,9 +12,11 @@ gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,28 @@ def build_session(app_name: str = "pacepark", master: str | None = None, **conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Python-side operators (model inference) run in worker processes. Where
+    the package is installed on every executor this changes nothing; when it
+    only sits beside the driver, a zip of it is added to the session once.
+    """
+    if spark.conf.get("pacepark.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = new_work_dir(spark, "pyfiles")
+    path = f"{target.removeprefix('file:')}/pacepark.zip"
+    with open(path, "wb") as fh:
+        fh.write(buf.getvalue())
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set("pacepark.shipped", "true")
