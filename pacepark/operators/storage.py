@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION = "run_date"
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 COMPRESSION = "zstd"
 
 
@@ -104,7 +106,7 @@ def merge_upsert(
     key: Sequence[str] = ("id",),
     keep_on_update: Iterable[str] = (),
     column: str = PARTITION,
-) -> list[str]:
+) -> list[str | None]:
     """Upsert ``source`` into the table at ``path`` by ``key``; never delete.
 
     Rows whose key is in ``source`` take the source's columns; the columns in
@@ -126,10 +128,14 @@ def merge_upsert(
     affected = (
         hits.select(column).union(source.select(column)).distinct().collect()
     )
-    days = sorted({r[0] for r in affected if r[0] is not None}, key=str)
-    if not days:
+    values = {r[0] for r in affected}
+    days = sorted((v for v in values if v is not None), key=str)
+    with_null = None in values
+    if not days and not with_null:
         return []
-    in_affected = F.col(column).isin(days)
+    in_affected = F.col(column).isin(days) if days else F.lit(False)
+    if with_null:
+        in_affected = in_affected | F.col(column).isNull()
     # Stored rows of affected partitions, split into kept and updated.
     stored = target.where(in_affected).join(src_keys, key, "left")
     kept = stored.where(F.col("_hit").isNull()).drop("_hit")
@@ -149,7 +155,8 @@ def merge_upsert(
     new_rows = aligned(kept).unionByName(aligned(src))
     overwrite(clustered(new_rows, column), staging, partition_by=[column])
     staged = read(spark, staging)
-    staged_days = {str(r[0]) for r in staged.select(column).distinct().collect()}
+    staged_values = [r[0] for r in staged.select(column).distinct().collect()]
+    staged_days = {str(v) for v in staged_values if v is not None}
     # One job swaps in every staged partition; the others are left untouched.
     (
         staged.write.mode("overwrite")
@@ -158,14 +165,19 @@ def merge_upsert(
         .partitionBy(column)
         .parquet(path)
     )
-    # Partitions whose every row moved to another date are emptied.
+    # Partitions whose every row moved to another value are emptied.
     for day in days:
         if str(day) not in staged_days:
             empty = spark.createDataFrame([], staged.drop(column).schema)
             empty.write.mode("overwrite").option("compression", COMPRESSION).parquet(
                 partition_path(path, day, column)
             )
-    return [str(d) for d in days]
+    if with_null and None not in staged_values:
+        empty = spark.createDataFrame([], staged.drop(column).schema)
+        empty.write.mode("overwrite").option("compression", COMPRESSION).parquet(
+            partition_path(path, NULL_PARTITION, column)
+        )
+    return [str(d) for d in days] + ([None] if with_null else [])
 
 
 def update_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
