@@ -15,6 +15,7 @@ no transaction log.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,26 @@ def replace_slice(df: DataFrame, path: str, day: dt.date, column: str = PARTITIO
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, values, schema, column: str = PARTITION) -> None:
+    """Overwrite each listed partition with no rows.
+
+    Each is a small write job; they are submitted together from a few
+    threads so their scheduling overhead overlaps.
+    """
+    values = list(values)
+    if not values:
+        return
+    empty = spark.createDataFrame([], schema)
+
+    def clear(value) -> None:
+        empty.write.mode("overwrite").option("compression", COMPRESSION).parquet(
+            partition_path(path, value, column)
+        )
+
+    with ThreadPoolExecutor(max_workers=min(16, len(values))) as pool:
+        list(pool.map(clear, values))
+
+
 def add_missing_columns(df: DataFrame, schema_df: DataFrame) -> DataFrame:
     """``df`` with NULL columns for every column of ``schema_df`` it lacks."""
     have = set(df.columns)
@@ -166,17 +187,10 @@ def merge_upsert(
         .parquet(path)
     )
     # Partitions whose every row moved to another value are emptied.
-    for day in days:
-        if str(day) not in staged_days:
-            empty = spark.createDataFrame([], staged.drop(column).schema)
-            empty.write.mode("overwrite").option("compression", COMPRESSION).parquet(
-                partition_path(path, day, column)
-            )
+    emptied = [d for d in days if str(d) not in staged_days]
     if with_null and None not in staged_values:
-        empty = spark.createDataFrame([], staged.drop(column).schema)
-        empty.write.mode("overwrite").option("compression", COMPRESSION).parquet(
-            partition_path(path, NULL_PARTITION, column)
-        )
+        emptied.append(NULL_PARTITION)
+    empty_partitions(spark, path, emptied, staged.drop(column).schema, column)
     return [str(d) for d in days] + ([None] if with_null else [])
 
 

@@ -106,10 +106,9 @@ def cleanse_profiles(spark: SparkSession, raw: DataFrame, table_path: str, rejec
     )
     days = [r[0] for r in raw.select("run_date").distinct().collect()]
     written = {str(r[0]) for r in storage.read(spark, table_path).select("run_date").distinct().collect()}
-    empty = spark.createDataFrame([], out.drop("run_date").schema)
-    for day in days:
-        if str(day) not in written:
-            empty.write.mode("overwrite").parquet(storage.partition_path(table_path, day))
+    storage.empty_partitions(
+        spark, table_path, [d for d in days if str(d) not in written], out.drop("run_date").schema
+    )
     return sorted(str(d) for d in days)
 
 
@@ -293,3 +292,44 @@ def token_refresh_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     materialize(read_table(spark, tables_dir, "athlete_tokens"), table, partition_by=None)
     write_back_tokens(spark, read_table(spark, tables_dir, "token_refreshes"), table, work)
     return spark.read.parquet(table).select(*[c for c, _ in schemas.TOKEN_COLUMNS])
+
+
+def weekly_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly chain for the latest scheduled run date.
+
+    Lands that date's profile and activity responses onto copies of the raw
+    tables, cleanses the date's profile slice, merges the date's activities
+    into a copy of the current table, then refreshes the streak table.
+    Returns the refreshed top streaks.
+    """
+    from pacepark.operators import streaks
+
+    use_utc(spark)
+    work = new_work_dir(spark, "weekly-sync")
+    runs = spark.read.schema(schemas.SYNC_RUN_SCHEMA).parquet(f"{tables_dir}/sync_runs.parquet")
+    day = runs.agg(F.max("run_date")).collect()[0][0]
+    todays = runs.where(F.col("run_date") == F.lit(day))
+
+    profile_raw = f"{work}/profile_raw"
+    materialize(read_table(spark, tables_dir, "profile_landing").select(
+        "athlete_profile", "run_date", "run_time"), profile_raw)
+    responses = spark.read.schema(schemas.PROFILE_RESPONSE_SCHEMA).parquet(f"{tables_dir}/profile_responses.parquet")
+    new_profiles = ingest.profile_rows(responses, todays).select(
+        F.to_json("athlete_profile").alias("athlete_profile"), "run_date", "run_time")
+    storage.append(new_profiles, profile_raw)
+    raw_today = storage.read(spark, profile_raw).where(F.col("run_date") == F.lit(day))
+    cleanse_profiles(spark, raw_today, f"{work}/profiles", f"{work}/rejected_profiles")
+
+    activity_raw = f"{work}/activities_raw"
+    materialize(read_table(spark, tables_dir, "activity_landing").select(
+        "athlete_activities", "run_date", "run_time"), activity_raw)
+    responses = spark.read.schema(schemas.ACTIVITY_RESPONSE_SCHEMA).parquet(f"{tables_dir}/activity_responses.parquet")
+    new_activities = ingest.activity_elements(responses, todays).select(
+        F.to_json("athlete_activities").alias("athlete_activities"), "run_date", "run_time")
+    storage.append(new_activities, activity_raw)
+    table = _activities_copy(spark, tables_dir, work)
+    cleanse_activities(spark, storage.read(spark, activity_raw), day, table, work)
+
+    top = streaks.pooled_top_streaks(_read_activities(spark, table))
+    storage.overwrite(top, f"{work}/activity_streaks")
+    return spark.read.parquet(f"{work}/activity_streaks")
