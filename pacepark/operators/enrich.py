@@ -54,7 +54,7 @@ def build_prompt(activities: DataFrame, skip_nulls: bool = False) -> DataFrame:
     return activities.select("id", prompt_fields(activities, skip_nulls).alias("prompt_fields"))
 
 
-def _infer(model: Model) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _infer(model: Model, carry: tuple[str, ...] = ()) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             text = pd.Series([None] * len(batch), dtype=object)
@@ -67,19 +67,24 @@ def _infer(model: Model) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
                     text.loc[todo.to_numpy()] = answers
                 except Exception as exc:  # a failed call marks its rows, the job goes on
                     error.loc[todo.to_numpy()] = f"{type(exc).__name__}: {exc}"
-            yield pd.DataFrame({"id": batch["id"], "athlete_intelligence": text, "error": error})
+            out = {"id": batch["id"], **{c: batch[c] for c in carry}}
+            yield pd.DataFrame({**out, "athlete_intelligence": text, "error": error})
 
     return run
 
 
-def summarize(activities: DataFrame, model: Model) -> DataFrame:
-    """``(id, athlete_intelligence, error)`` for every activity.
+def summarize(activities: DataFrame, model: Model, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, *carry, athlete_intelligence, error)`` for every activity.
 
-    Rows with an incomplete prompt get NULL and no model call.
+    Rows with an incomplete prompt get NULL and no model call. ``carry``
+    names extra key columns passed through unchanged.
     """
     ship_package(activities.sparkSession)
-    prompts = activities.select("id", prompt_fields(activities).alias("prompt"))
-    return prompts.mapInPandas(_infer(model), "id bigint, athlete_intelligence string, error string")
+    prompts = activities.select("id", *carry, prompt_fields(activities).alias("prompt"))
+    types = dict(prompts.dtypes)
+    schema = ", ".join(["id bigint", *[f"{c} {types[c]}" for c in carry],
+                        "athlete_intelligence string", "error string"])
+    return prompts.mapInPandas(_infer(model, tuple(carry)), schema)
 
 
 def rule_based_model(prompts: pd.Series) -> pd.Series:

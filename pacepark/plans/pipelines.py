@@ -164,24 +164,58 @@ def upsert_latest(spark: SparkSession, landing: DataFrame, table_path: str, work
 
 
 def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, work_dir: str,
-                   model: enrich.Model = enrich.rule_based_model) -> list[str]:
-    """Merge every landed run date in ascending order, one merge per date.
-
-    Each merged date is recorded under ``{work_dir}/merged_dates``; a rerun
-    after a stop skips those and resumes with the next unmerged date.
+                   model: enrich.Model = enrich.rule_based_model, dates_per_merge: int = 1) -> list[str]:
+    """Merge every landed run date in ascending order onto the current table.
+
+    The per-date work that does not depend on the table — typing, the newest
+    fetch per (id, run date), refusals and one model call per kept row — is
+    done once for all dates and stored by run date. The loop then merges
+    each date's stored slice in order. ``dates_per_merge`` > 1 merges that
+    many consecutive dates at once, taking per id the row of the latest of
+    them: the merge has no recency check, so this equals merging them one
+    by one. Merged dates are recorded under ``{work_dir}/merged_dates``; a
+    rerun after a stop skips them and resumes with the next unmerged date.
     """
+    use_utc(spark)
     progress = f"{work_dir}/merged_dates"
     done: set[str] = set()
     if storage.exists(spark, progress):
         done = {str(r[0]) for r in spark.read.parquet(progress).collect()}
-    days = sorted(r[0] for r in landing.select("run_date").distinct().collect() if r[0] is not None)
+    prepared = f"{work_dir}/replay_source"
+    if not storage.exists(spark, f"{prepared}/_SUCCESS"):
+        classified = cleanse.classify(landing, "athlete_activities")
+        bad = cleanse.rejected(classified, "athlete_activities", keep=("run_date", "run_time"))
+        storage.overwrite(bad, f"{work_dir}/rejected_activities", partition_by=["run_date"])
+        typed = cleanse.typed(classified, schemas.ACTIVITY_FIELDS, keep=("run_date", "run_time"))
+        per_date = cleanse.latest_per_key(typed, ["id", "run_date"], cleanse.activity_order())
+        stamped = per_date.drop(PAYLOAD_COLUMN).withColumn(
+            "run_time", F.to_utc_timestamp(F.make_timestamp_ntz(
+                F.year("run_date"), F.month("run_date"), F.dayofmonth("run_date"),
+                F.lit(RUN_CLOCK.hour), F.lit(RUN_CLOCK.minute), F.lit(RUN_CLOCK.second)), "UTC")
+        )
+        staged = f"{work_dir}/replay_typed"
+        storage.overwrite(stamped, staged)
+        typed_rows = spark.read.parquet(staged)
+        notes = f"{work_dir}/replay_summaries"
+        # One model call per kept (id, run date), stored before anything reads it.
+        enrich.summarize(typed_rows, model, carry=("run_date",)).write.mode("overwrite").parquet(notes)
+        summaries = spark.read.parquet(notes).select("id", "run_date", "athlete_intelligence")
+        source = typed_rows.join(summaries, ["id", "run_date"], "left")
+        materialize(source.select(*schemas.ACTIVITY_COLUMNS), prepared)
+    source = storage.read(spark, prepared)
+    days = sorted(str(r[0]) for r in source.select("run_date").distinct().collect() if r[0] is not None)
+    todo = [d for d in days if d not in done]
     merged = []
-    for day in days:
-        if str(day) in done:
-            continue
-        cleanse_activities(spark, landing, day, table_path, work_dir, model)
-        spark.createDataFrame([(day,)], "run_date date").write.mode("append").parquet(progress)
-        merged.append(str(day))
+    for i in range(0, len(todo), max(1, dates_per_merge)):
+        group = todo[i:i + max(1, dates_per_merge)]
+        rows = source.where(F.col("run_date").isin([dt.date.fromisoformat(d) for d in group]))
+        if len(group) > 1:
+            rows = cleanse.latest_per_key(rows, ["id"], [F.col("run_date").desc()])
+        storage.merge_upsert(spark, table_path, rows.select(*schemas.ACTIVITY_COLUMNS),
+                             f"{work_dir}/staging-{uuid.uuid4().hex[:8]}")
+        spark.createDataFrame([(dt.date.fromisoformat(d),) for d in group], "run_date date").write.mode(
+            "append").parquet(progress)
+        merged.extend(group)
     return merged
 
 
@@ -266,12 +300,12 @@ def merge_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_activities(spark, table)
 
 
-def activities_history_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activities_history_replay_job(spark: SparkSession, tables_dir: str, dates_per_merge: int = 16) -> DataFrame:
     """Replay every landed run date, in order, onto a copy of activities."""
     use_utc(spark)
     work = new_work_dir(spark, "history-replay")
     table = _activities_copy(spark, tables_dir, work)
-    replay_history(spark, _landing(spark, tables_dir), table, work)
+    replay_history(spark, _landing(spark, tables_dir), table, work, dates_per_merge=dates_per_merge)
     return _read_activities(spark, table)
 
 

@@ -196,3 +196,37 @@ def test_payload_schema_profile_counts_nested_paths(spark):
     got = {(r.path, r.json_type): r.rows for r in quality.payload_schema_profile(raw).collect()}
     assert got == {("id", "number"): 1, ("id", "string"): 1, ("map", "object"): 1, ("map.id", "string"): 1,
                    ("map.p", "null"): 1, ("a", "array"): 1}
+
+
+def test_history_replay_grouped_equals_one_merge_per_date_and_resumes(spark):
+    from pacepark import schemas
+    from pacepark.plans import pipelines
+
+    days = [dt.date(2024, 4, 7) + dt.timedelta(days=7 * k) for k in range(4)]
+    raw_rows = []
+    for k, day in enumerate(days):
+        for i in range(3):
+            # Ids overlap across dates; the later date must win whatever its start.
+            start = f"2024-04-0{1 + (i + k) % 5}T08:00:00Z"
+            raw_rows.append((activity(10 + i + k, start=start, local=start, kudos_count=k,
+                                      average_speed=2.5, elev_high=100.0, elev_low=90.0, max_speed=4.0,
+                                      total_elevation_gain=10.0, average_heartrate=140.0, max_heartrate=170.0),
+                             day, run(day)))
+    raw_rows.append(("{broken", days[0], run(days[0])))
+    landing = spark.createDataFrame(raw_rows, LANDING)
+    seed_rows = cleanse.latest_activities(landing.where(F.col("run_date") == days[0])).withColumn(
+        "athlete_intelligence", F.lit("seed")).select(*schemas.ACTIVITY_COLUMNS)
+    results = []
+    for per_merge in (1, 3):
+        work = new_work_dir(spark, f"test-replay-{per_merge}")
+        table = f"{work}/activities"
+        pipelines.materialize(seed_rows.withColumn("id", F.col("id") + 1000).unionByName(seed_rows), table)
+        pipelines.replay_history(spark, landing, table, work, dates_per_merge=per_merge)
+        assert pipelines.replay_history(spark, landing, table, work, dates_per_merge=per_merge) == []
+        results.append(sorted(tuple(r) for r in storage.read(spark, table).select(
+            "id", "kudos_count", "run_date", "run_time", "athlete_intelligence").collect()))
+    assert results[0] == results[1]
+    by_id = {r[0]: r for r in results[0]}
+    assert by_id[11][1] == 1 and by_id[11][2] == days[1]
+    assert by_id[11][3] == dt.datetime(2024, 4, 14, 4, 30, 40)
+    assert by_id[1010][4] == "seed" and by_id[11][4] != "seed"
