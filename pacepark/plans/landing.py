@@ -182,3 +182,52 @@ def athlete_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
         "athlete_id", "first_name", "last_name", "city", "premium", "activities", "distance_km",
         "first_activity", "last_activity",
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns, over views named like
+# the tables. Used by the tests to check the jobs.
+
+EXPIRED_TOKENS_SQL = """
+SELECT id, athlete_id, scope, expires_at,
+       coalesce(expires_at <> 0 AND expires_at < 1798761600, false) AS expired
+FROM athlete_tokens
+"""
+
+MASKED_TOKENS_SQL = """
+SELECT id, athlete_id, scope, '***-**-****' AS access_token, expires_at, '***-**-****' AS refresh_token
+FROM athlete_tokens
+"""
+
+TOKEN_CHECK_SQL = """
+WITH runs AS (
+  SELECT run_id, athlete_id, CAST(athlete_id AS VARCHAR) AS k,
+         CASE WHEN job_name = 'activities_raw' THEN 'read,activity:read_all' ELSE 'profile:read_all' END AS scope
+  FROM sync_runs
+), first AS (
+  SELECT athlete_id AS k, scope, min(id) AS token_id FROM athlete_tokens GROUP BY 1, 2
+)
+SELECT r.run_id, r.athlete_id, r.scope, f.token_id, f.token_id IS NOT NULL AS found,
+       coalesce(f.token_id IS NOT NULL AND t.expires_at <> 0 AND t.expires_at < 1798761600, false) AS expired
+FROM runs r
+LEFT JOIN first f ON f.k = r.k AND f.scope = r.scope
+LEFT JOIN athlete_tokens t ON t.id = f.token_id
+"""
+
+BACKFILL_WINDOWS_SQL = """
+WITH runs AS (
+  SELECT run_id, athlete_id,
+         CAST(ceil((epoch_us(run_time) - 1704067200000000) / 8640000000000.0) AS BIGINT) AS n
+  FROM sync_runs WHERE job_name = 'activities_raw' AND load_type = 'F'
+)
+SELECT run_id, athlete_id, CAST(w AS INTEGER) AS window_no,
+       1704067200 + w * 8640000 AS after_epoch, 1704067200 + (w + 1) * 8640000 AS before_epoch
+FROM runs, range(0, n) AS t(w)
+WHERE n > 0
+"""
+
+INCREMENTAL_WINDOW_SQL = """
+SELECT r.run_id, a.id, a.athlete_id, a.start_date
+FROM sync_runs r JOIN activities a ON a.athlete_id = r.athlete_id
+WHERE r.job_name = 'activities_raw' AND r.load_type = 'I'
+  AND a.start_date >= r.run_time - INTERVAL 7 DAY AND a.start_date < r.run_time
+"""

@@ -367,3 +367,19 @@ def weekly_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = streaks.pooled_top_streaks(_read_activities(spark, table))
     storage.overwrite(top, f"{work}/activity_streaks")
     return spark.read.parquet(f"{work}/activity_streaks")
+
+
+# Reference SQL (DuckDB) for the token write-back, over views named like the tables.
+TOKEN_REFRESH_APPLY_SQL = """
+WITH latest AS (
+  SELECT athlete_id, scope, access_token, refresh_token, expires_at,
+         row_number() OVER (PARTITION BY athlete_id, scope ORDER BY refreshed_at DESC, refresh_id DESC) AS r
+  FROM token_refreshes
+)
+SELECT t.id, t.athlete_id, t.scope,
+       CASE WHEN l.r IS NULL THEN t.access_token ELSE l.access_token END AS access_token,
+       CASE WHEN l.r IS NULL THEN t.expires_at ELSE l.expires_at END AS expires_at,
+       CASE WHEN l.r IS NULL THEN t.refresh_token ELSE l.refresh_token END AS refresh_token
+FROM athlete_tokens t
+LEFT JOIN latest l ON l.athlete_id = t.athlete_id AND l.scope = t.scope AND l.r = 1
+"""
