@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pacepark.session import new_work_dir
 
+# Rows that a worker turns over at once, so that long texts don't add up.
+ROWS_AT_ONCE = 512
+
+Batches = Iterator[pa.RecordBatch]
+
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -42,3 +51,20 @@ def ascii_words(text: str | None) -> list[bytes]:
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A stable 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], *fields: T.StructField) -> DataFrame:
+    """Run ``function`` over small Arrow batches of ``df``; it appends or replaces ``fields``."""
+    new = {f.name for f in fields}
+
+    def run(batches: Batches) -> Batches:
+        small = (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
+        return function(small)
+
+    return df.mapInArrow(run, T.StructType([*(f for f in df.schema if f.name not in new), *fields]))
+
+
+def add_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
+    """``batch`` with the columns ``new`` at its end, in place of any of the same name."""
+    kept = [name for name in batch.schema.names if name not in new]
+    return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *new.values()], [*kept, *new])
