@@ -16,11 +16,13 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +32,25 @@ from pacepark.llm.common import add_columns, map_batches, whole_text
 from pacepark.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 NO_MERGE = sys.maxsize
+ID_BITS = 32
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a vocabulary file says: token ids, merge ranks, word end, split pattern, whole-text tokens."""
+    """What a vocabulary file says, in token ids.
 
-    ids: dict[str, int]
-    ranks: dict[tuple[str, str], int]
-    word_end: str
+    ``ranks`` gives the rank of a pair, keyed by left id << ID_BITS | right id;
+    ``merged`` the id that each rank makes. ``inner`` and ``final`` are the ids
+    of a byte inside a word and at its end.
+    """
+
+    tokens: dict[int, str]
+    ranks: dict[int, int]
+    merged: list[int]
+    inner: list[int]
+    final: list[int]
     split: str
     special: dict[str, int]
 
@@ -50,13 +60,16 @@ def read_vocabulary(path: str) -> Vocabulary:
     with open(path, encoding="utf-8") as file:
         found = json.load(file)
     model = found["model"]
-    split = next(p["pattern"]["Regex"] for p in found["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+    ids = model["vocab"]
+    special = {token["content"]: token["id"] for token in found["added_tokens"]}
     return Vocabulary(
-        ids=model["vocab"],
-        ranks={(left, right): rank for rank, (left, right) in enumerate(model["merges"])},
-        word_end=model["end_of_word_suffix"],
-        split=split,
-        special={token["content"]: token["id"] for token in found["added_tokens"]},
+        tokens={i: token for token, i in {**ids, **special}.items()},
+        ranks={ids[left] << ID_BITS | ids[right]: rank for rank, (left, right) in enumerate(model["merges"])},
+        merged=[ids[left + right] for left, right in model["merges"]],
+        inner=[ids[symbol] for symbol in byte_symbols()],
+        final=[ids[symbol + model["end_of_word_suffix"]] for symbol in byte_symbols()],
+        split=next(p["pattern"]["Regex"] for p in found["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"),
+        special=special,
     )
 
 
@@ -71,8 +84,8 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(shifted)) for b in range(256)]
 
 
-def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Merge the leftmost lowest-ranked pair until none is left."""
+def merge_symbols(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+    """Merge the leftmost lowest-ranked pair of token ids until none is left."""
     n = len(symbols)
     if n < 2:
         return symbols
@@ -81,46 +94,41 @@ def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list
     # A node holds rank * leaves + position, so its minimum is also leftmost.
     tree = [NO_MERGE] * (2 * leaves)
     for i in range(n - 1):
-        rank = ranks.get((symbols[i], symbols[i + 1]))
+        rank = ranks.get(symbols[i] << ID_BITS | symbols[i + 1])
         if rank is not None:
             tree[leaves + i] = rank * leaves + i
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
     after = list(range(1, n + 1))
-    before = list(range(-1, n - 1))
-
-    def put(i: int, value: int) -> None:
-        node = leaves + i
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            value = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == value:
-                break
-            tree[node] = value
-
-    def rank_pair(i: int) -> int:
-        if after[i] >= n:
-            return NO_MERGE
-        rank = ranks.get((symbols[i], symbols[after[i]]))
-        return NO_MERGE if rank is None else rank * leaves + i
-
+    before = list(range(-1, n))
     while tree[1] != NO_MERGE:
-        i = tree[1] % leaves
+        rank, i = divmod(tree[1], leaves)
+        symbols[i] = made = merged[rank]
         gone = after[i]
-        symbols[i] += symbols[gone]
-        after[i] = after[gone]
-        if after[gone] < n:
-            before[after[gone]] = i
-        put(gone, NO_MERGE)
-        put(i, rank_pair(i))
-        if before[i] >= 0:
-            put(before[i], rank_pair(before[i]))
-    i, merged = 0, []
+        following, previous = after[gone], before[i]
+        after[i] = following
+        before[following] = i
+        changed = [(gone, None)]
+        changed.append((i, ranks.get(made << ID_BITS | symbols[following]) if following < n else None))
+        if previous >= 0:
+            changed.append((previous, ranks.get(symbols[previous] << ID_BITS | made)))
+        for leaf, rank in changed:
+            node = leaves + leaf
+            value = NO_MERGE if rank is None else rank * leaves + leaf
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    break
+                beside = tree[node ^ 1]
+                if beside < value:
+                    value = beside
+                node >>= 1
+    i, left = 0, []
     while i < n:
-        merged.append(symbols[i])
+        left.append(symbols[i])
         i = after[i]
-    return merged
+    return left
 
 
 class Codes(dict):
@@ -130,26 +138,24 @@ class Codes(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.words = regex.compile(vocabulary.split)
-        self.symbols = byte_symbols()
 
     def __missing__(self, run: str) -> bytes:
-        v, out = self.vocabulary, []
+        v, ids = self.vocabulary, []
         for word in self.words.findall(run):
-            symbols = [self.symbols[b] for b in word.encode("utf-8")]
-            symbols[-1] += v.word_end
-            out += [v.ids[s] for s in merge_symbols(symbols, v.ranks)]
-        self[run] = code = np.array(out, np.int32).tobytes()
+            symbols = list(map(v.inner.__getitem__, data := word.encode("utf-8")))
+            symbols[-1] = v.final[data[-1]]
+            ids += merge_symbols(symbols, v.ranks, v.merged)
+        self[run] = code = array("i", ids).tobytes()
         return code
 
 
 class Encoder:
-    """Encodes whole texts and decodes ids with one vocabulary."""
+    """Encodes whole texts with one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.codes = Codes(vocabulary)
         self.special = {s: np.int32(i).tobytes() for s, i in vocabulary.special.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.tokens = {i: s for s, i in {**vocabulary.ids, **vocabulary.special}.items()}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as int32 bytes."""
@@ -167,9 +173,10 @@ class Encoder:
         runs = text.split() if not re.search("[\x1c-\x1f]", text) else regex.findall(r"\P{White_Space}+", text)
         return b"".join(map(self.codes.__getitem__, runs))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens of ``ids``, special ones included, joined by a space."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+
+def count_up(sizes: pa.Array) -> pa.Array:
+    """Offsets of lists with the given sizes; a null list is empty."""
+    return pa.array(np.cumsum([0, *sizes.fill_null(0).to_pylist()], dtype=np.int32))
 
 
 def _on_workers(spark: SparkSession, path: str):
@@ -190,8 +197,8 @@ def encode_documents(docs: DataFrame, path: str, column: str = "text", into: str
         encoder = Encoder(shared.value)
         for batch in batches:
             codes = [encoder.encode(text or "") for text in batch.column(column).to_pylist()]
-            ends = np.cumsum([0, *(len(c) // 4 for c in codes)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32)))
+            sizes = pa.array([len(code) // 4 for code in codes], pa.int32())
+            ids = pa.ListArray.from_arrays(count_up(sizes), pa.array(np.frombuffer(b"".join(codes), np.int32)))
             yield add_columns(batch, {into: ids})
 
     return map_batches(docs, encode, T.StructField(into, T.ArrayType(T.IntegerType())))
@@ -202,10 +209,12 @@ def decode_documents(docs: DataFrame, path: str, column: str = "token_ids", into
     shared = _on_workers(docs.sparkSession, path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        tokens = shared.value.tokens
+        names = pa.array([tokens.get(i) for i in range(max(tokens) + 1)])
         for batch in batches:
-            texts = [encoder.decode(ids or ()) for ids in batch.column(column).to_pylist()]
-            yield add_columns(batch, {into: pa.array(texts, pa.string())})
+            ids = batch.column(column)
+            spelled = pa.ListArray.from_arrays(count_up(pc.list_value_length(ids)), names.take(ids.flatten()))
+            yield add_columns(batch, {into: pc.binary_join(spelled, " ")})
 
     return map_batches(docs, decode, T.StructField(into, T.StringType()))
 
