@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,3 +69,15 @@ def add_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBat
     """``batch`` with the columns ``new`` at its end, in place of any of the same name."""
     kept = [name for name in batch.schema.names if name not in new]
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *new.values()], [*kept, *new])
+
+
+@contextmanager
+def fewer_rows_at_once(spark: SparkSession, rows: int):
+    """Within the block, jobs hand rows to Python in batches of at most ``rows``: for rows of many kilobytes."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
