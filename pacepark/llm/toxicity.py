@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text is compared with labelled examples by the cosine of TF-IDF vectors. The
-terms are words and word beginnings (insults take endings) whose share of toxic
-examples differs from the average by more than chance. Neighbours are exact:
+terms are words and word beginnings (insults take endings) that stand in toxic
+examples far more often than in others. Neighbours are exact:
 examples lie in blocks, each term keeps its largest weight per block, and blocks
 are searched in order of the bound that these give until no block can still
 hold a nearer example. The neighbours vote by nearness, and a rising curve
@@ -32,10 +32,13 @@ from pacepark.sources.tables import read_table
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 8_192
+LEAST_LIFT = 2
 NEIGHBOURS = 15
 BLOCK = 128
 BEGINNINGS = range(3, 8)
 THRESHOLD = 0.3
+# Cosines that differ by less are equal.
+ROUNDING = 1e-9
 
 _WORD = re.compile(r"\w+")
 
@@ -86,28 +89,28 @@ class Neighbours:
 
     def __post_init__(self) -> None:
         blocks = -(-len(self.weights) // BLOCK)
-        self.bounds = np.zeros((self.n_terms, blocks), np.float32)
+        self.bounds = np.zeros((self.n_terms, blocks))
         lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
         for example, (terms, values) in enumerate(self.weights):
             block, place = divmod(example, BLOCK)
-            np.maximum.at(self.bounds, (terms, block), np.nextafter(values.astype(np.float32), np.float32(2)))
+            np.maximum.at(self.bounds, (terms, block), values)
             for term, value in zip(terms.tolist(), values.tolist(), strict=True):
                 lists.setdefault((term, block), []).append((place, value))
         self.postings = {k: tuple(map(np.array, zip(*v, strict=True))) for k, v in lists.items()}
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, k: int, leave_out: int = -1) -> list[tuple[float, int]]:
-        """The ``k`` examples of highest cosine above 0, best first; ties to the earlier example."""
+        """The ``k`` examples of highest cosine above 0, best first; of equal ones, those found first."""
         bound = values @ self.bounds[terms]
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(best) == k and bound[block] < best[0][0]:
+            if bound[block] <= (best[0][0] + ROUNDING if len(best) == k else 0):
                 break
             scores = np.zeros(BLOCK)
             for term, value in zip(terms.tolist(), values.tolist(), strict=True):
                 posting = self.postings.get((term, block))
                 if posting:
                     scores[posting[0]] += posting[1] * value
-            for place in np.flatnonzero(scores >= (best[0][0] if len(best) == k else 1e-12)).tolist():
+            for place in np.flatnonzero(scores > (best[0][0] if len(best) == k else 0)).tolist():
                 example = block * BLOCK + place
                 if example != leave_out:
                     (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (float(scores[place]), -example))
@@ -166,7 +169,11 @@ def rising_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """doc_id, text and label (0 or 1) of at most ``max_examples`` labelled rows, chosen by a hash of the id."""
+    """doc_id, text and label (0 or 1) of at most ``max_examples`` labelled rows, chosen by a hash of the id.
+
+    Copies of a text count as one example, toxic if any of them is: a toxic text
+    that was copied often would make telling terms of all its words.
+    """
     chosen = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy(F.col("doc_id").alias("labelled_id"))
@@ -175,19 +182,25 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
         .limit(max_examples)
     )
     # A bounded number of pairs of numbers, so it can go to every task.
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")
+    return (
+        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+        .select("doc_id", "text", "label")
+    )
 
 
 def telling_terms(examples: DataFrame) -> list[tuple[str, int]]:
-    """Terms that toxic examples have more or less often than chance allows, with their example counts.
+    """Terms of toxic examples that clean ones have far less often, with their example counts.
 
-    The bar for the log-likelihood ratio rises with the number of terms tried,
+    A term counts if ``LEAST_LIFT`` times the average share of its examples are
+    toxic and chance doesn't explain it. The bar for the log-likelihood ratio rises with the number of terms tried,
     so that about one of them passes by luck.
     """
 
     def flush(seen: dict[int, Counter]) -> pa.RecordBatch:
         terms = list(seen[0] | seen[1])
-        clean, toxic = ([seen[label][t] for t in terms] for label in (0, 1))
+        clean, toxic = (pa.array([seen[label][t] for t in terms], pa.int64()) for label in (0, 1))
         return pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "clean": clean, "toxic": toxic})
 
     def count(batches: Batches) -> Batches:
@@ -224,7 +237,8 @@ def telling_terms(examples: DataFrame) -> list[tuple[str, int]]:
         + part(toxic - F.col("toxic"), (clean + toxic - with_term) * share)
         + part(clean - F.col("clean"), (clean + toxic - with_term) * (1 - share))
     )
-    rows = counts.withColumn("ratio", ratio).where(F.col("ratio") > bar).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS)
+    leans = F.col("toxic") > LEAST_LIFT * share * with_term
+    rows = counts.withColumn("ratio", ratio).where(leans & (F.col("ratio") > bar)).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS)
     return [(r["term"], r["clean"] + r["toxic"]) for r in rows.collect()]
 
 
@@ -277,8 +291,17 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Batches) -> Batches:
         model = shared.value
         counts = TermCounts(model.terms)
+        met: dict[tuple, tuple[float, list[int]]] = {}
         for batch in batches:
-            found = [model.score(counts(text)) for text in batch.column("text").to_pylist()]
+            found = []
+            for text in batch.column("text").to_pylist():
+                terms = counts(text)
+                key = tuple(sorted(terms.items()))
+                if key not in met:
+                    if len(met) > 50_000:
+                        met.clear()
+                    met[key] = model.score(terms)
+                found.append(met[key])
             chances = pa.array([chance for chance, _ in found], pa.float64())
             evidence = pa.array([ids for _, ids in found], pa.list_(pa.int64()))
             yield add_columns(batch, {"toxicity": chances, "toxicity_evidence": evidence})
