@@ -251,7 +251,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts = written(docs.mapInArrow(encode, "doc_id LONG, learn BOOLEAN, places ARRAY<INT>, own_base DOUBLE, own_known LONG"), "encoded-texts")
     model = StateModel.unlike_states(totals)
     learnt = texts.where("learn")
-    sample = written(learnt.orderBy(F.xxhash64("doc_id"), "doc_id").limit(WARM_UP_TEXTS).repartition(8), "warm-up-texts")
+    chosen = learnt.select(F.col("doc_id").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(WARM_UP_TEXTS)
+    sample = written(
+        learnt.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select("places").repartition(8), "warm-up-texts"
+    )
     for _ in range(WARM_UP_ROUNDS):
         model = train_once(sample, model)
     for _ in range(ROUNDS):
