@@ -97,6 +97,18 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = 64) -> DataFrame:
     )
 
 
+def without_copies(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The documents that ``deduplicate`` keeps, with their own columns; a repeated row stays once."""
+    gone = decided.where("NOT kept").select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text"))
+    text = F.sha2(F.translate(whole_text(), ASCII_SPACE, ""), 256)
+    return (
+        docs.withColumn("digest_of_text", text)
+        .join(gone.distinct(), F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("digest_of_text") == F.col("gone_text")), "left_anti")
+        .dropDuplicates(["doc_id", "digest_of_text"])
+        .select(docs.columns)
+    )
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of ``documents`` stands for each text, against a new index."""
     index = open_index(spark, f"{new_work_dir(spark, 'digest-index')}/index")

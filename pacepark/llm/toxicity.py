@@ -141,6 +141,24 @@ class ToxicityModel:
         return float(chance), [self.ids[example] for _, example in near]
 
 
+class Judge:
+    """Scores texts one by one and remembers those with the same telling terms."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = model
+        self.counts = TermCounts(model.terms)
+        self.met: dict[tuple, tuple[float, list[int]]] = {}
+
+    def __call__(self, text: str | None) -> tuple[float, list[int]]:
+        terms = self.counts(text)
+        key = tuple(sorted(terms.items()))
+        if key not in self.met:
+            if len(self.met) > 50_000:
+                self.met.clear()
+            self.met[key] = self.model.score(terms)
+        return self.met[key]
+
+
 def tfidf(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Terms in order and their weights, scaled to length 1."""
     terms = np.array(sorted(counts), np.int64)
@@ -289,19 +307,9 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
-        model = shared.value
-        counts = TermCounts(model.terms)
-        met: dict[tuple, tuple[float, list[int]]] = {}
+        judge = Judge(shared.value)
         for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                terms = counts(text)
-                key = tuple(sorted(terms.items()))
-                if key not in met:
-                    if len(met) > 50_000:
-                        met.clear()
-                    met[key] = model.score(terms)
-                found.append(met[key])
+            found = [judge(text) for text in batch.column("text").to_pylist()]
             chances = pa.array([chance for chance, _ in found], pa.float64())
             evidence = pa.array([ids for _, ids in found], pa.list_(pa.int64()))
             yield add_columns(batch, {"toxicity": chances, "toxicity_evidence": evidence})
@@ -311,6 +319,18 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with their own columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Batches) -> Batches:
+        judge = Judge(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array([judge(text)[0] < threshold for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return map_batches(docs, keep)
+
+
 def learnt_from_labels(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
     """A model from the labelled rows of ``docs`` that are not held out (crc32 of the id modulo 4 is 2)."""
     labels = read_table(spark, tables_dir, "labels").where(id_remainder("doc_id", 4) != 2)
