@@ -320,13 +320,18 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``threshold``, with their own columns."""
+    """The rows of ``docs`` that don't score ``threshold`` or more on evidence, with their own columns.
+
+    Without a telling term there is nothing to hold against a text, so it
+    stays, however large the share of toxic examples is.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Batches) -> Batches:
         judge = Judge(shared.value)
         for batch in batches:
-            yield batch.filter(pa.array([judge(text)[0] < threshold for text in batch.column("text").to_pylist()], pa.bool_()))
+            found = [judge(text) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([chance < threshold or not evidence for chance, evidence in found], pa.bool_()))
 
     return map_batches(docs, keep)
 
