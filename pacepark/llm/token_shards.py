@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacepark.llm.common import Batches, written
@@ -127,15 +127,15 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = 0, le
     replaces it with the same bytes. An empty table writes nothing.
     """
     packed = written(pack(docs, ranks_path, length), "packed-tokens")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per input partition.
-    offsets = packed.groupBy("part").agg(F.count("*").alias("n")).withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    order = Permutation(packed.count(), key)
+    # One number per input partition: how many sequences come before its own.
+    sizes = {r["part"]: r["count"] for r in packed.groupBy("part").count().collect()}
+    ahead = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))])
+    order = Permutation(int(ahead[-1]), key)
 
     def place(batches: Batches) -> Batches:
         for batch in batches:
-            places = order(batch.column("first").to_numpy() + batch.column("number").to_numpy())
-            kept = batch.drop_columns(["part", "number", "first"])
+            places = order(ahead[batch.column("part").to_numpy()] + batch.column("number").to_numpy())
+            kept = batch.drop_columns(["part", "number"])
             yield kept.append_column("place", pa.array(places)).append_column("shard", pa.array(places // per_shard))
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -157,7 +157,7 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = 0, le
                 ["place", "shard", "offset", "n_tokens", "doc_ids"],
             )
 
-    placed = packed.join(offsets.select("part", "first"), "part").mapInArrow(
+    placed = packed.mapInArrow(
         place, "n_tokens INT, doc_ids ARRAY<LONG>, tokens BINARY, place LONG, shard LONG"
     )
     manifest = placed.repartition("shard").sortWithinPartitions("shard", "place").mapInArrow(
