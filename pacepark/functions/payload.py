@@ -68,7 +68,7 @@ def reject_reason(text: Column | str, variant: Column, id_path: str = "$.id") ->
 def extract(variant: Column, field: Field) -> Column:
     """Read one typed field, applying its unit change."""
     if field.name == "id":
-        value = integral(variant, field.path)
+        value = integral(variant, field.path).try_cast(field.sql_type)
     else:
         value = F.try_variant_get(variant, field.path, field.sql_type)
     if field.convert == "km":
@@ -88,17 +88,18 @@ def number_text(value: Column) -> Column:
     """A double as its shortest decimal text with at least one fractional digit.
 
     Spark prints doubles of 1e7 and above, or below 1e-3, in scientific
-    notation; those go through a decimal so the text stays positional.
+    notation; the text of those is built from the same digits and exponent, so
+    none are lost at any size.
     """
     plain = value.cast("string")
-    magnitude = F.abs(value)
-    positional = F.regexp_replace(
-        F.regexp_replace(value.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(
-        (magnitude >= F.lit(1e7)) | ((magnitude < F.lit(1e-3)) & (magnitude > F.lit(0.0))),
-        positional,
-    ).otherwise(plain)
+    sign = F.when(value < 0, "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(plain, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.substring_index(plain, "E", -1).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(~plain.contains("E"), plain).when(exponent >= 0, large).otherwise(small)
 
 
 def _col(c: Column | str) -> Column:

@@ -28,8 +28,9 @@ def classify(raw: DataFrame, text_col: str) -> DataFrame:
 
     ``reason`` is NULL for usable rows and names the refusal otherwise.
     """
-    parsed = raw.withColumn(PAYLOAD_COLUMN, F.col(text_col)).withColumn(
-        VARIANT_COLUMN, payload.parse(F.col(text_col))
+    # Behind explode the parse can't be copied into every expression that reads it.
+    parsed = raw.select(
+        "*", F.col(text_col).alias(PAYLOAD_COLUMN), F.explode(F.array(payload.parse(F.col(text_col)))).alias(VARIANT_COLUMN)
     )
     return parsed.withColumn(
         REASON_COLUMN, payload.reject_reason(F.col(PAYLOAD_COLUMN), F.col(VARIANT_COLUMN))

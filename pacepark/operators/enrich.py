@@ -59,14 +59,18 @@ def _infer(model: Model, carry: tuple[str, ...] = ()) -> Callable[[Iterator[pd.D
         for batch in batches:
             text = pd.Series([None] * len(batch), dtype=object)
             error = pd.Series([None] * len(batch), dtype=object)
-            todo = batch["prompt"].notna()
-            if todo.any():
-                prompts = INSTRUCTIONS + batch.loc[todo, "prompt"]
-                try:
-                    answers = pd.Series(model(prompts.reset_index(drop=True))).to_numpy()
-                    text.loc[todo.to_numpy()] = answers
-                except Exception as exc:  # a failed call marks its rows, the job goes on
-                    error.loc[todo.to_numpy()] = f"{type(exc).__name__}: {exc}"
+            for i, prompt in enumerate(batch["prompt"]):
+                if pd.isna(prompt):
+                    continue
+                try:  # one call per activity: a failed call marks its own row only
+                    answer = pd.Series(model(pd.Series([INSTRUCTIONS + prompt]))).iloc[0]
+                except Exception as exc:
+                    error.iloc[i] = f"{type(exc).__name__}: {exc}"
+                    continue
+                if pd.isna(answer) or not str(answer).strip():
+                    error.iloc[i] = "empty answer"
+                else:
+                    text.iloc[i] = answer
             out = {"id": batch["id"], **{c: batch[c] for c in carry}}
             yield pd.DataFrame({**out, "athlete_intelligence": text, "error": error})
 

@@ -20,6 +20,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PARTITION = "run_date"
 # Folder name Spark gives the partition of NULL values.
@@ -31,7 +32,7 @@ class DuplicateKeyError(ValueError):
     """The source of an upsert holds a key more than once."""
 
 
-def read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A written table, with columns added over time read as NULL in old files."""
     reader = spark.read.option("mergeSchema", "true")
     if schema:
@@ -46,6 +47,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (PARTITION,)) -> None:
     """Append rows; a rerun of the same batch appends again."""
     writer = df.write.mode("append").option("compression", COMPRESSION)
@@ -63,8 +70,11 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
 
 def clustered(df: DataFrame, by: str = PARTITION, sort: Sequence[str] = ()) -> DataFrame:
-    """Rows grouped so each partition folder gets few, sorted files."""
-    out = df.repartition(by)
+    """Rows grouped so each partition folder gets few, sorted files.
+
+    A partition value with many rows is split over tasks, and so over files.
+    """
+    out = df.hint("rebalance", by)
     return out.sortWithinPartitions(by, *sort) if sort else out
 
 

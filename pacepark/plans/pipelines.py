@@ -45,7 +45,8 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = storage.PAR
 def _new_only(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     if not storage.exists(spark, path):
         return rows
-    landed = storage.read(spark, path).select(*key)
+    # The schema is given: after a batch without rows the table has no file to infer it from.
+    landed = storage.read(spark, path, rows.schema).select(*key)
     return rows.join(landed, key, "left_anti")
 
 
@@ -67,16 +68,20 @@ def land_profiles(spark: SparkSession, responses: DataFrame, sync_runs: DataFram
 
 def land_activities(spark: SparkSession, responses: DataFrame, sync_runs: DataFrame,
                     raw_path: str, rejects_path: str) -> None:
-    """Append one raw row per kept activity element; refused responses to rejects.
+    """Append one raw row per kept activity element; refused responses to
+    ``rejects_path`` and refused runs beside it, both with a reason.
 
-    Responses already landed are skipped, so a restart after a stop neither
+    Elements already landed are skipped, so a restart after a stop neither
     loses nor repeats one.
     """
-    rows = _new_only(spark, ingest.activity_elements(responses, sync_runs), raw_path, ["source_id"])
+    rows = _new_only(spark, ingest.activity_elements(responses, sync_runs), raw_path,
+                     ["source_id", "position"])
     storage.append(storage.clustered(rows), raw_path)
     bad = _new_only(spark, ingest.rejected_responses(responses, sync_runs), rejects_path,
                     ["response_id"])
     storage.append(bad, rejects_path, partition_by=())
+    bad_runs = _new_only(spark, ingest.rejected_runs(sync_runs), f"{rejects_path}_runs", ["run_id"])
+    storage.append(bad_runs, f"{rejects_path}_runs", partition_by=())
 
 
 # Cleansing -----------------------------------------------------------------
@@ -105,7 +110,7 @@ def cleanse_profiles(spark: SparkSession, raw: DataFrame, table_path: str, rejec
         .partitionBy(storage.PARTITION).parquet(rejects_path)
     )
     days = [r[0] for r in raw.select("run_date").distinct().collect()]
-    written = {str(r[0]) for r in storage.read(spark, table_path).select("run_date").distinct().collect()}
+    written = {str(r[0]) for r in storage.read(spark, table_path, out.schema).select("run_date").distinct().collect()}
     storage.empty_partitions(
         spark, table_path, [d for d in days if str(d) not in written], out.drop("run_date").schema
     )
@@ -114,15 +119,22 @@ def cleanse_profiles(spark: SparkSession, raw: DataFrame, table_path: str, rejec
 
 def stored_summaries(spark: SparkSession, rows: DataFrame, path: str, day: dt.date,
                      model: enrich.Model) -> DataFrame:
-    """Model summaries for ``rows``, written once per run date and reused after.
+    """Model summaries ``(id, athlete_intelligence)`` for ``rows``, each written once and reused.
 
-    The model is called once per row, and a rerun or a re-evaluated plan
-    reads the stored results instead of calling it again.
+    Notes are kept by activity and prompt: a rerun calls the model only for
+    activities that are new or changed, and again for calls that failed.
     """
+    key = ["id", "prompt_hash"]
+    schema = "id bigint, prompt_hash string, athlete_intelligence string, error string"
     slice_path = storage.partition_path(path, day)
-    if not storage.exists(spark, slice_path):
-        enrich.summarize(rows, model).write.mode("overwrite").parquet(slice_path)
-    return spark.read.parquet(slice_path)
+    todo = rows.withColumn("prompt_hash", F.sha2(enrich.prompt_fields(rows), 256)).where("prompt_hash IS NOT NULL")
+    wanted = todo.select(*key)
+    if storage.exists(spark, slice_path):
+        known = spark.read.schema(schema).parquet(slice_path).where("error IS NULL")
+        todo = todo.join(known.select(*key), key, "left_anti")
+    enrich.summarize(todo, model, carry=("prompt_hash",)).write.mode("append").parquet(slice_path)
+    notes = spark.read.schema(schema).parquet(slice_path).where("error IS NULL").dropDuplicates(key)
+    return wanted.join(notes, key).select("id", "athlete_intelligence")
 
 
 def cleanse_activities(spark: SparkSession, landing: DataFrame, day: dt.date, table_path: str,

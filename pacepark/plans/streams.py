@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pacepark import schemas
 from pacepark.operators import storage
 from pacepark.session import new_work_dir, use_utc
-from pacepark.sources.tables import read_table
+from pacepark.sources.tables import read_table, table_path
 from pacepark.streaming import landing as streams
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """The files of a table as a stream, whether the table is one file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    if storage.is_folder(spark, path):
+        return streams.file_stream(spark, path, schema)
     return streams.file_stream(spark, tables_dir, schema, pattern=f"{name}.parquet")
 
 

@@ -92,8 +92,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    target = new_work_dir(spark, "pyfiles")
-    path = f"{target.removeprefix('file:')}/pacepark.zip"
+    # The session copies the file to every executor, so it may lie on this machine.
+    path = os.path.join(tempfile.mkdtemp(prefix="pacepark-"), "pacepark.zip")
     with open(path, "wb") as fh:
         fh.write(buf.getvalue())
     spark.sparkContext.addPyFile(path)

@@ -1,8 +1,7 @@
 """Streaming jobs over arriving files: response bodies and landed raw rows.
 
-Sources are Parquet file streams read with a declared schema, one file per
-micro-batch, so files are taken in arrival order and a restart resumes from
-the checkpointed offsets. Outputs either go to the exactly-once Parquet
+Sources are Parquet file streams read with a declared schema, many files per
+micro-batch, oldest first; a restart resumes from the checkpointed offsets. Outputs either go to the exactly-once Parquet
 file sink or are merged by ``foreachBatch`` into keyed tables with steps
 that are idempotent, so a micro-batch replayed after a failure changes
 nothing.
@@ -24,7 +23,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, pattern: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = 64) -> DataFrame:
     """Parquet files of ``folder`` (matching ``pattern``) as a stream, oldest first."""
     reader = (
         spark.readStream.schema(schema)
