@@ -92,14 +92,21 @@ def number_text(value: Column) -> Column:
     none are lost at any size.
     """
     plain = value.cast("string")
-    sign = F.when(value < 0, "-").otherwise("")
-    digits = F.regexp_replace(F.regexp_replace(F.substring_index(plain, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
-    exponent = F.substring_index(plain, "E", -1).try_cast("int")
+    # A function of the text, so that generated code holds it once and not once per use.
+    spelled_out = F.element_at(F.transform(F.array(plain), _positional), 1)
+    return F.when(plain.contains("E"), spelled_out).otherwise(plain)
+
+
+def _positional(text: Column) -> Column:
+    """``-1.25E-5`` as ``-0.0000125``."""
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
     whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
     rest = F.substring(digits, exponent + 2, F.length(digits))
     large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    return F.when(~plain.contains("E"), plain).when(exponent >= 0, large).otherwise(small)
+    return F.when(exponent >= 0, large).otherwise(small)
 
 
 def _col(c: Column | str) -> Column:
