@@ -153,8 +153,17 @@ def weekly_distance_stream(spark: SparkSession, landing: DataFrame, work_dir: st
             "run_time",
             F.col(cleanse.PAYLOAD_COLUMN),
         )
-        touched = _merge_latest(spark, rows, latest, f"{work_dir}/_staging/{batch_id}", order, "week_start")
-        weeks = [w for w in touched if w is not None]
+        # Weeks that gain or lose an activity, noted before the merge: after a stop
+        # between the two writes the old week can't be told from the merged table.
+        touched = rows.select("week_start")
+        if storage.exists(spark, latest):
+            stored = storage.read(spark, latest).join(rows.select("id"), "id", "left_semi")
+            touched = touched.unionByName(stored.select("week_start"))
+        noted = f"{work_dir}/_touched/{batch_id}"
+        touched.distinct().write.mode("append").parquet(noted)
+        _merge_latest(spark, rows, latest, f"{work_dir}/_staging/{batch_id}", order, "week_start")
+        noted_weeks = spark.read.schema("week_start date").parquet(noted)
+        weeks = [r[0] for r in noted_weeks.where("week_start IS NOT NULL").distinct().collect()]
         if not weeks:
             return
         current = storage.read(spark, latest).where(
