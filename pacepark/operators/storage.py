@@ -7,14 +7,18 @@ before a column was added read it as NULL: that is how columns are added
 without rewriting old data.
 
 The upsert is for a single writer. It stages the new contents of every
-affected partition under a fresh folder, then swaps them in with one
-dynamic partition overwrite; it is not atomic across partitions and keeps
-no transaction log.
+affected partition under a fresh folder, then moves the finished folders in.
+The moves are listed in a note beside the table first, so that after a stop
+the next writer completes them. Partitions that were replaced move to the
+staging folder; nothing is deleted. There is no transaction log: a reader
+during the swap can miss a partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
@@ -40,17 +44,77 @@ def read(spark: SparkSession, path: str, schema: StructType | str | None = None)
     return reader.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the constructor of its paths."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    files, at = _file_system(spark, path)
+    return files.exists(at(path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    files, at = _file_system(spark, path)
+    return files.exists(at(path)) and files.getFileStatus(at(path)).isDirectory()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist yet, its parent must."""
+    files, at = _file_system(spark, source)
+    if not files.rename(at(source), at(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def swap_in(spark: SparkSession, path: str, staged: str, folders: Iterable[str] = ("",)) -> None:
+    """Put ``folders`` of ``staged`` in place of those of the table at ``path``.
+
+    A folder that ``staged`` lacks leaves the table; the empty name stands for
+    the whole table. Once the note beside the table is written, the swap is
+    completed even if this job stops: by the next writer's :func:`finish_swap`.
+    """
+    files, at = _file_system(spark, path)
+    new = [f for f in folders if files.exists(at(f"{staged}/{f}"))]
+    plan = {
+        "staged": staged,
+        "replaced": f"{staged}-replaced-{uuid.uuid4().hex[:8]}",
+        "new": new,
+        "gone": sorted(set(folders) - set(new)),
+    }
+    draft = f"{plan['replaced']}/plan.json"
+    out = files.create(at(draft))
+    out.write(json.dumps(plan).encode())
+    out.close()
+    move(spark, draft, _swap_note(path))
+    finish_swap(spark, path)
+
+
+def _swap_note(path: str) -> str:
+    return f"{path.rstrip('/')}.swap.json"
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete the swap that a stopped job left at ``path``, if there is one."""
+    note = _swap_note(path)
+    if not exists(spark, note):
+        return
+    files, at = _file_system(spark, note)
+    stream = files.open(at(note))
+    plan = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    stream.close()
+    whole = plan["new"] == [""]
+    for folder in (path, f"{plan['replaced']}/table"):
+        files.mkdirs(at(folder).getParent() if whole else at(folder))
+    for folder in plan["new"] + plan["gone"]:
+        staged, stored, replaced = (f"{root}/{folder}" for root in (plan["staged"], path, f"{plan['replaced']}/table"))
+        arrives = exists(spark, staged)
+        # A new folder that is no longer staged has been moved in already.
+        if exists(spark, stored) and (arrives or folder in plan["gone"]):
+            move(spark, stored, replaced)
+        if arrives:
+            move(spark, staged, stored)
+    move(spark, note, f"{plan['replaced']}/done.json")
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (PARTITION,)) -> None:
@@ -137,7 +201,8 @@ def merge_upsert(
     key: Sequence[str] = ("id",),
     keep_on_update: Iterable[str] = (),
     column: str = PARTITION,
-) -> list[str | None]:
+    stored: DataFrame | None = None,
+) -> list[dt.date | None]:
     """Upsert ``source`` into the table at ``path`` by ``key``; never delete.
 
     Rows whose key is in ``source`` take the source's columns; the columns in
@@ -145,63 +210,45 @@ def merge_upsert(
     update and are NULL on insert. Columns only the source has are added
     (old rows read NULL). Only partitions holding an updated key or a
     source row are rewritten. Returns the rewritten partition values.
+
+    With ``stored``, the rows to update lie there instead and stay as they
+    are: ``path`` gets only the rewritten partitions (see :func:`overlaid`).
     """
     key = list(key)
+    finish_swap(spark, path)
     # The source is read several times below: write it once so its plan
     # (parsing, ranking, model calls) is never evaluated twice.
     overwrite(source, f"{staging}/source")
-    source = spark.read.parquet(f"{staging}/source")
-    staging = f"{staging}/partitions"
+    source = spark.read.schema(source.schema).parquet(f"{staging}/source")
     reject_duplicate_keys(source, key)
-    target = read(spark, path)
-    src_keys = source.select(*key).withColumn("_hit", F.lit(True))
-    hits = target.select(*key, column).join(src_keys, key, "inner")
-    affected = (
-        hits.select(column).union(source.select(column)).distinct().collect()
-    )
-    values = {r[0] for r in affected}
-    days = sorted((v for v in values if v is not None), key=str)
-    with_null = None in values
-    if not days and not with_null:
-        return []
-    in_affected = F.col(column).isin(days) if days else F.lit(False)
-    if with_null:
-        in_affected = in_affected | F.col(column).isNull()
-    # Stored rows of affected partitions, split into kept and updated.
-    stored = target.where(in_affected).join(src_keys, key, "left")
-    kept = stored.where(F.col("_hit").isNull()).drop("_hit")
+    target = read(spark, path) if stored is None else stored
     kept_cols = [c for c in keep_on_update if c not in source.columns and c in target.columns]
+    hits = target.select(*key, column, *kept_cols).join(source.select(*key), key, "left_semi")
+    values = {r[0] for r in hits.select(column).union(source.select(column)).distinct().collect()}
+    if not values:
+        return []
+    untouched = target.where(in_partitions(column, values)).join(source.select(*key), key, "left_anti")
     if kept_cols:
-        old = target.select(*key, *kept_cols)
-        src = source.join(old, key, "left")
-    else:
-        src = source
-    columns = list(dict.fromkeys(list(target.columns) + list(src.columns)))
-
-    def aligned(df: DataFrame) -> DataFrame:
-        have = set(df.columns)
-        types = dict(target.dtypes) | dict(src.dtypes)
-        return df.select(*[F.col(c) if c in have else F.lit(None).cast(types[c]).alias(c) for c in columns])
-
-    new_rows = aligned(kept).unionByName(aligned(src))
-    overwrite(clustered(new_rows, column), staging, partition_by=[column])
-    staged = read(spark, staging)
-    staged_values = [r[0] for r in staged.select(column).distinct().collect()]
-    staged_days = {str(v) for v in staged_values if v is not None}
-    # One job swaps in every staged partition; the others are left untouched.
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", COMPRESSION)
-        .partitionBy(column)
-        .parquet(path)
-    )
-    # Partitions whose every row moved to another value are emptied.
-    emptied = [d for d in days if str(d) not in staged_days]
-    if with_null and None not in staged_values:
-        emptied.append(NULL_PARTITION)
-    empty_partitions(spark, path, emptied, staged.drop(column).schema, column)
-    return [str(d) for d in days] + ([None] if with_null else [])
+        source = source.join(hits.select(*key, *kept_cols), key, "left")
+    new_rows = untouched.unionByName(source, allowMissingColumns=True)
+    staged = f"{staging}/partitions"
+    overwrite(clustered(new_rows, column), staged, partition_by=[column])
+    folders = [f"{column}={NULL_PARTITION if v is None else v}" for v in values]
+    swap_in(spark, path, staged, folders if exists(spark, path) else [""])
+    return sorted(values, key=str)
+
+
+def in_partitions(column: str, values: Iterable) -> Column:
+    """Whether ``column`` is one of ``values``, where None stands for NULL."""
+    known = [v for v in values if v is not None]
+    return F.coalesce(F.col(column).isin(known), F.lit(None in values))
+
+
+def overlaid(spark: SparkSession, stored: DataFrame, path: str, values: Sequence, column: str = PARTITION) -> DataFrame:
+    """``stored`` with its partitions ``values`` as an upsert wrote them to ``path``."""
+    if not values:
+        return stored
+    return stored.where(~in_partitions(column, values)).unionByName(read(spark, path), allowMissingColumns=True)
 
 
 def update_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

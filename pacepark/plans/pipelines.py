@@ -28,6 +28,10 @@ from pacepark.sources.tables import read_table
 # Cleansed rows are stamped with the scheduled run time of their run date.
 RUN_CLOCK = dt.time(4, 30, 40)
 
+# Landed rows as read back, also when a run landed none.
+PROFILE_RAW_SCHEMA = "athlete_profile variant, run_time timestamp, run_date date"
+ACTIVITY_RAW_SCHEMA = "athlete_activities variant, run_time timestamp, run_date date"
+
 
 def run_time_of(day: dt.date) -> dt.datetime:
     """The scheduled run instant (UTC) of a run date."""
@@ -138,7 +142,8 @@ def stored_summaries(spark: SparkSession, rows: DataFrame, path: str, day: dt.da
 
 
 def cleanse_activities(spark: SparkSession, landing: DataFrame, day: dt.date, table_path: str,
-                       work_dir: str, model: enrich.Model = enrich.rule_based_model) -> list[str]:
+                       work_dir: str, model: enrich.Model = enrich.rule_based_model,
+                       stored: DataFrame | None = None) -> list[dt.date | None]:
     """Merge one run date's raw activities into the current activities table.
 
     Types the slice, keeps the newest fetch per id, stamps the run, adds the
@@ -160,10 +165,13 @@ def cleanse_activities(spark: SparkSession, landing: DataFrame, day: dt.date, ta
     source = stamped.join(summaries.select("id", "athlete_intelligence"), "id", "left").select(
         *schemas.ACTIVITY_COLUMNS
     )
-    return storage.merge_upsert(spark, table_path, source, f"{work_dir}/staging-{uuid.uuid4().hex[:8]}")
+    return storage.merge_upsert(
+        spark, table_path, source, f"{work_dir}/staging-{uuid.uuid4().hex[:8]}", stored=stored
+    )
 
 
-def upsert_latest(spark: SparkSession, landing: DataFrame, table_path: str, work_dir: str) -> list[str]:
+def upsert_latest(spark: SparkSession, landing: DataFrame, table_path: str, work_dir: str,
+                  stored: DataFrame | None = None) -> list[dt.date | None]:
     """Upsert the newest typed version of every landed activity; never delete.
 
     Stored summaries are kept for updated ids; new ids get none.
@@ -171,7 +179,7 @@ def upsert_latest(spark: SparkSession, landing: DataFrame, table_path: str, work
     source = cleanse.latest_activities(landing).select(*schemas.ACTIVITY_SOURCE_COLUMNS)
     return storage.merge_upsert(
         spark, table_path, source, f"{work_dir}/staging-{uuid.uuid4().hex[:8]}",
-        keep_on_update=["athlete_intelligence"],
+        keep_on_update=["athlete_intelligence"], stored=stored,
     )
 
 
@@ -233,9 +241,10 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
 
 def write_back_tokens(spark: SparkSession, refreshes: DataFrame, table_path: str, work_dir: str) -> None:
     """Apply issued tokens to the stored token table, replacing its rows."""
+    storage.finish_swap(spark, table_path)
     staged = f"{work_dir}/tokens-{uuid.uuid4().hex[:8]}"
     storage.overwrite(tokens.apply_refreshes(storage.read(spark, table_path), refreshes), staged)
-    storage.overwrite(spark.read.parquet(staged), table_path)
+    storage.swap_in(spark, table_path, staged)
 
 
 # Jobs over a folder of source tables --------------------------------------
@@ -293,26 +302,32 @@ def profile_cleanse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activities_cleanse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the latest landed run date into a copy of activities; return it."""
+    """Merge the latest landed run date into activities; return the merged table.
+
+    The source table stays as it is: only rewritten run dates are stored anew.
+    """
     use_utc(spark)
     work = new_work_dir(spark, "activities-cleanse")
-    table = _activities_copy(spark, tables_dir, work)
+    stored = read_table(spark, tables_dir, "activities")
     landing = _landing(spark, tables_dir)
     day = landing.agg(F.max("run_date")).collect()[0][0]
-    cleanse_activities(spark, landing, day, table, work)
-    return _read_activities(spark, table)
+    changed = cleanse_activities(spark, landing, day, f"{work}/activities", work, stored=stored)
+    return storage.overlaid(spark, stored, f"{work}/activities", changed).select(*schemas.ACTIVITY_COLUMNS)
 
 
 def merge_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the newest version of every landed activity into a copy of activities."""
+    """Upsert the newest version of every landed activity into activities; return the merged table.
+
+    The source table stays as it is: only rewritten run dates are stored anew.
+    """
     use_utc(spark)
     work = new_work_dir(spark, "merge-upsert")
-    table = _activities_copy(spark, tables_dir, work)
-    upsert_latest(spark, _landing(spark, tables_dir), table, work)
-    return _read_activities(spark, table)
+    stored = read_table(spark, tables_dir, "activities")
+    changed = upsert_latest(spark, _landing(spark, tables_dir), f"{work}/activities", work, stored=stored)
+    return storage.overlaid(spark, stored, f"{work}/activities", changed).select(*schemas.ACTIVITY_COLUMNS)
 
 
-def activities_history_replay_job(spark: SparkSession, tables_dir: str, dates_per_merge: int = 16) -> DataFrame:
+def activities_history_replay_job(spark: SparkSession, tables_dir: str, dates_per_merge: int = 1) -> DataFrame:
     """Replay every landed run date, in order, onto a copy of activities."""
     use_utc(spark)
     work = new_work_dir(spark, "history-replay")
@@ -343,10 +358,10 @@ def token_refresh_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly chain for the latest scheduled run date.
 
-    Lands that date's profile and activity responses onto copies of the raw
-    tables, cleanses the date's profile slice, merges the date's activities
-    into a copy of the current table, then refreshes the streak table.
-    Returns the refreshed top streaks.
+    Lands that date's profile and activity responses (refused ones with their
+    reason), cleanses the date's profile slice, merges the date's activities
+    into the current table, then refreshes the streak table. Reads and writes
+    only that date's slice of the raw tables. Returns the refreshed top streaks.
     """
     from pacepark.operators import streaks
 
@@ -356,27 +371,28 @@ def weekly_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = runs.agg(F.max("run_date")).collect()[0][0]
     todays = runs.where(F.col("run_date") == F.lit(day))
 
-    profile_raw = f"{work}/profile_raw"
-    materialize(read_table(spark, tables_dir, "profile_landing").select(
-        "athlete_profile", "run_date", "run_time"), profile_raw)
+    def of_the_day(name: str, payload: str) -> DataFrame:
+        landed = read_table(spark, tables_dir, name).select(payload, "run_date", "run_time")
+        return landed.where(F.col("run_date") == F.lit(day))
+
     responses = spark.read.schema(schemas.PROFILE_RESPONSE_SCHEMA).parquet(f"{tables_dir}/profile_responses.parquet")
-    new_profiles = ingest.profile_rows(responses, todays).select(
+    land_profiles(spark, responses, todays, f"{work}/profile_raw", f"{work}/rejected_profile_responses")
+    fetched = storage.read(spark, f"{work}/profile_raw", PROFILE_RAW_SCHEMA).select(
         F.to_json("athlete_profile").alias("athlete_profile"), "run_date", "run_time")
-    storage.append(new_profiles, profile_raw)
-    raw_today = storage.read(spark, profile_raw).where(F.col("run_date") == F.lit(day))
-    cleanse_profiles(spark, raw_today, f"{work}/profiles", f"{work}/rejected_profiles")
+    cleanse_profiles(spark, of_the_day("profile_landing", "athlete_profile").unionByName(fetched),
+                     f"{work}/profiles", f"{work}/rejected_profiles")
 
-    activity_raw = f"{work}/activities_raw"
-    materialize(read_table(spark, tables_dir, "activity_landing").select(
-        "athlete_activities", "run_date", "run_time"), activity_raw)
     responses = spark.read.schema(schemas.ACTIVITY_RESPONSE_SCHEMA).parquet(f"{tables_dir}/activity_responses.parquet")
-    new_activities = ingest.activity_elements(responses, todays).select(
+    land_activities(spark, responses, todays, f"{work}/activities_raw", f"{work}/rejected_responses")
+    fetched = storage.read(spark, f"{work}/activities_raw", ACTIVITY_RAW_SCHEMA).select(
         F.to_json("athlete_activities").alias("athlete_activities"), "run_date", "run_time")
-    storage.append(new_activities, activity_raw)
-    table = _activities_copy(spark, tables_dir, work)
-    cleanse_activities(spark, storage.read(spark, activity_raw), day, table, work)
+    stored = read_table(spark, tables_dir, "activities")
+    changed = cleanse_activities(
+        spark, of_the_day("activity_landing", "athlete_activities").unionByName(fetched), day,
+        f"{work}/activities", work, stored=stored)
+    merged = storage.overlaid(spark, stored, f"{work}/activities", changed)
 
-    top = streaks.pooled_top_streaks(_read_activities(spark, table))
+    top = streaks.pooled_top_streaks(merged)
     storage.overwrite(top, f"{work}/activity_streaks")
     return spark.read.parquet(f"{work}/activity_streaks")
 

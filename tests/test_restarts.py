@@ -97,3 +97,79 @@ def test_streams_read_folder_tables(spark, data_root):
     for job in (streams.profile_raw_stream, streams.activities_raw_stream):
         one, parts = (sorted(repr(tuple(r)) for r in job(spark, d).collect()) for d in (tables, folder))
         assert one == parts and one
+
+
+def test_upsert_stopped_at_any_move_is_completed_by_the_next(spark, monkeypatch):
+    """One row moves to another date (its old date empties), one is updated, one is new."""
+    d1, d2, d3 = (dt.date(2024, 1, n) for n in (1, 2, 3))
+    schema = "id bigint, v string, run_date date"
+    source = spark.createDataFrame([(2, "moved", d1), (3, "updated", d3), (4, "new", None)], schema)
+    expected = [(1, "a", d1), (2, "moved", d1), (3, "updated", d3), (4, "new", None), (5, "e", d3)]
+    move, finished = storage.move, False
+    for stop_at in range(2, 20):
+        work = new_work_dir(spark, "stopped-upsert")
+        table = f"{work}/table"
+        rows = [(1, "a", d1), (2, "b", d2), (3, "c", d3), (5, "e", d3)]
+        storage.overwrite(spark.createDataFrame(rows, schema), table, partition_by=["run_date"])
+        calls = []
+
+        def stop(*args):
+            calls.append(args)
+            if len(calls) == stop_at:
+                raise RuntimeError("stopped")
+            move(*args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "move", stop)
+            try:
+                storage.merge_upsert(spark, table, source, f"{work}/staging")
+                finished = True
+            except RuntimeError:
+                pass
+        storage.finish_swap(spark, table)
+        found = storage.read(spark, table).select("id", "v", "run_date").orderBy("id").collect()
+        assert [tuple(r) for r in found] == expected
+        if finished:
+            break
+    assert finished and stop_at > 5
+
+
+def test_upsert_beside_its_stored_table(spark):
+    """The stored rows stay where they are; only rewritten dates are written."""
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    schema = "id bigint, v string, run_date date"
+    stored = spark.createDataFrame([(1, "a", d1), (2, "b", d2), (3, "c", None)], schema)
+    path = f"{new_work_dir(spark, 'beside')}/table"
+    source = spark.createDataFrame([(2, "new", d2)], schema)
+    changed = storage.merge_upsert(spark, path, source, f"{path}-staging", stored=stored)
+    assert changed == [d2] and storage.read(spark, path).count() == 1
+    merged = storage.overlaid(spark, stored, path, changed).orderBy("id").collect()
+    assert [tuple(r) for r in merged] == [(1, "a", d1), (2, "new", d2), (3, "c", None)]
+
+
+def test_token_write_back_stopped_in_the_swap_loses_nothing(spark, monkeypatch):
+    work = new_work_dir(spark, "stopped-tokens")
+    schema = ", ".join(f"{n} {t}" for n, t in schemas.TOKEN_COLUMNS)
+    tokens = [{"id": 1, "athlete_id": "7", "scope": "read", "access_token": "old", "expires_at": 5, "refresh_token": "r"}]  # made up
+    storage.overwrite(spark.createDataFrame(tokens, schema), f"{work}/tokens")
+    issued = spark.createDataFrame(
+        [(1, "7", "read", "new", "s", 9, NOW)],
+        "refresh_id bigint, athlete_id string, scope string, access_token string, refresh_token string, expires_at int, refreshed_at timestamp",
+    )
+    move, calls = storage.move, []
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        move(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "move", stop)
+        try:
+            pipelines.write_back_tokens(spark, issued, f"{work}/tokens", work)
+        except RuntimeError:
+            pass
+    assert len(calls) == 3
+    storage.finish_swap(spark, f"{work}/tokens")
+    assert [r.access_token for r in spark.read.parquet(f"{work}/tokens").collect()] == ["new"]
