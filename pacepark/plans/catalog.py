@@ -24,6 +24,25 @@ _COMMENTS = {
     "run_date": "Date of the sync run that fetched the row",
     "run_time": "Instant of the sync run that fetched the row",
     "athlete_intelligence": "Model-written note on pace, time and heart rate",
+    "athlete_activities": "One activity as the API sent it",
+    "athlete_profile": "One profile as the API sent it",
+    "id": "Row id",
+    "cal_date": "The day",
+    "cal_day": "Day of the month",
+    "cal_month": "Month, 1 to 12",
+    "cal_year": "Calendar year",
+    "cal_day_of_week": "Number of the weekday",
+    "cal_day_name": "Name of the weekday",
+    "cal_week_of_year": "ISO week number",
+    "cal_month_name": "Name of the month",
+    "cal_quarter": "Quarter, 1 to 4",
+    "is_weekend": "Whether the day is a Saturday or Sunday",
+    "last_day_of_month": "Last day of the day's month",
+    "athlete_id": "Athlete the token belongs to",
+    "scope": "What the token gives access to",
+    "access_token": "Token sent with each request",
+    "expires_at": "Expiry in epoch seconds; NULL or 0: never",
+    "refresh_token": "Token that a new access token is fetched with",
 }
 
 
@@ -31,7 +50,7 @@ def _column_ddl(fields) -> str:
     parts = []
     for f in fields:
         name, sql_type, comment = (
-            (f.name, f.sql_type, f.comment) if isinstance(f, schemas.Field) else (f[0], f[1], "")
+            (f.name, f.sql_type, f.comment or f"Payload key {f.path[2:]}") if isinstance(f, schemas.Field) else (f[0], f[1], "")
         )
         comment = comment or _COMMENTS.get(name, "")
         text = f"`{name}` {sql_type}"

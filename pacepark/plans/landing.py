@@ -1,7 +1,7 @@
 """Jobs over the landed raw tables, the stored responses, runs and tokens.
 
 Each job takes a session and the folder holding the tables and returns a
-lazy DataFrame.
+DataFrame.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pacepark import schemas
 from pacepark.functions import payload
 from pacepark.functions.dates import local_date, monday
-from pacepark.operators import cleanse, enrich, ingest, quality, tokens, windows
-from pacepark.session import use_utc
+from pacepark.operators import cleanse, enrich, ingest, quality, storage, tokens, windows
+from pacepark.session import new_work_dir, use_utc
 from pacepark.sources.tables import read_table
 
 # Moment the token jobs compare expiries with: 2027-01-01 00:00 UTC.
@@ -51,7 +51,12 @@ def latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.landing_quality(_landing(spark, tables_dir))
+    """Outcome counts per run date; dates with too many unusable rows are also written to ``flagged_dates``."""
+    work = new_work_dir(spark, "landing-quality")
+    storage.overwrite(quality.landing_quality(_landing(spark, tables_dir)), f"{work}/quality")
+    counts = storage.read(spark, f"{work}/quality")
+    storage.overwrite(quality.flag_unusable(counts), f"{work}/flagged_dates")
+    return counts
 
 
 def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,3 +173,11 @@ def test_token_write_back_stopped_in_the_swap_loses_nothing(spark, monkeypatch):
     assert len(calls) == 3
     storage.finish_swap(spark, f"{work}/tokens")
     assert [r.access_token for r in spark.read.parquet(f"{work}/tokens").collect()] == ["new"]
+
+
+def test_every_declared_column_has_a_comment():
+    from pacepark.plans import catalog
+
+    for statement in catalog.table_ddl("db", "/tables").values():
+        columns = [line for line in statement.splitlines() if line.startswith("  `")]
+        assert columns and all(" COMMENT '" in line for line in columns)
