@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is compared with labelled examples by the cosine of TF-IDF vectors. The
-terms are words and word beginnings (insults take endings) that stand in toxic
-examples far more often than in others. Neighbours are exact:
-examples lie in blocks, each term keeps its largest weight per block, and blocks
-are searched in order of the bound that these give until no block can still
-hold a nearer example. The neighbours vote by nearness, and a rising curve
+A text is compared with labelled examples by the cosine of TF-IDF vectors over
+all their terms: words and word beginnings (insults take endings). Terms that
+tell toxic examples from others weigh more, the surer the more; the rest still
+count, so a near copy of an example is found whatever its words are. Neighbours
+are exact: every text is compared with every example, through a table for the
+commonest terms and postings for all others. The neighbours vote by nearness, and a rising curve
 fitted to the examples' own votes turns the vote into a probability. The ids of
 the nearest examples come along as evidence.
 
@@ -15,30 +15,32 @@ read whole.
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacepark.llm.common import Batches, add_columns, id_remainder, map_batches, written
+from pacepark.llm.common import Batches, add_columns, id_remainder, map_batches, word_hashes, written
 from pacepark.sources.tables import read_table
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 8_192
-LEAST_LIFT = 2
 NEIGHBOURS = 15
-BLOCK = 128
+# Terms in the table, and texts compared at once.
+COMMON = 2_048
+AT_ONCE = 128
 BEGINNINGS = range(3, 8)
 THRESHOLD = 0.3
-# Cosines that differ by less are equal.
-ROUNDING = 1e-9
+# How much more a term weighs for each standard deviation by which it tells toxic examples.
+TELLING = 3
+# Cosines are equal if they agree to so many digits.
+DIGITS = 6
 
 _WORD = re.compile(r"\w+")
 
@@ -52,77 +54,125 @@ def count_words(text: str | None) -> Counter:
     return Counter(_WORD.findall((text or "").lower()))
 
 
+def term_hashes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each term, which stands for it everywhere."""
+    return word_hashes([w.encode("utf-8", "surrogatepass") for w in words]).view(np.int64)
+
+
 class TermCounts:
-    """Counts the known terms of a text."""
+    """Counts the known terms of a text; ``terms`` are their hashes in order."""
 
-    def __init__(self, terms: dict[str, int]):
+    def __init__(self, terms: np.ndarray):
         self.terms = terms
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, list[int]] = {}
 
-    def __call__(self, text: str | None) -> dict[int, int]:
-        if len(self.known) > 500_000:
+    def learn(self, words: list[str]) -> None:
+        if len(self.known) > 200_000:
             self.known.clear()
-        found: Counter = Counter()
-        for word, n in count_words(text).items():
-            terms = self.known.get(word)
-            if terms is None:
-                terms = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-                self.known[word] = terms
-            for term in terms:
-                found[term] += n
+        terms = [word_terms(word) for word in words]
+        hashes = term_hashes([t for of_word in terms for t in of_word])
+        places = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        found = np.where(self.terms[places] == hashes, places, -1).tolist()
+        at = 0
+        for word, of_word in zip(words, terms, strict=True):
+            self.known[word] = [place for place in found[at : at + len(of_word)] if place >= 0]
+            at += len(of_word)
+
+    def __call__(self, text: str | None) -> dict[int, int]:
+        found: dict[int, int] = {}
+        words = count_words(text)
+        if not words or not len(self.terms):
+            return found
+        new = [word for word in words if word not in self.known]
+        if new:
+            self.learn(new if len(self.known) <= 200_000 else list(words))
+        for word, n in words.items():
+            for term in self.known[word]:
+                found[term] = found.get(term, 0) + n
         return found
 
 
+Vector = tuple[np.ndarray, np.ndarray]
+
+
 @dataclass
 class Neighbours:
-    """Exact nearest examples by cosine, through block maxima.
+    """Exact nearest examples by cosine.
 
     ``weights`` holds one row of term weights per example as (terms, values),
-    each of length 1. Postings of a term are sorted by example and cut at block
-    borders; ``bounds`` has the largest weight of each term in each block.
+    each of length 1. They are kept as postings in order of terms.
     """
 
-    weights: list[tuple[np.ndarray, np.ndarray]]
+    weights: InitVar[list[Vector]]
     n_terms: int
-    bounds: np.ndarray = field(init=False)
-    postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = field(init=False)
-
-    def __post_init__(self) -> None:
-        blocks = -(-len(self.weights) // BLOCK)
-        self.bounds = np.zeros((self.n_terms, blocks))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for example, (terms, values) in enumerate(self.weights):
-            block, place = divmod(example, BLOCK)
-            np.maximum.at(self.bounds, (terms, block), values)
-            for term, value in zip(terms.tolist(), values.tolist(), strict=True):
-                lists.setdefault((term, block), []).append((place, value))
-        self.postings = {k: tuple(map(np.array, zip(*v, strict=True))) for k, v in lists.items()}
-
-    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int, leave_out: int = -1) -> list[tuple[float, int]]:
-        """The ``k`` examples of highest cosine above 0, best first; of equal ones, those found first."""
-        bound = values @ self.bounds[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= (best[0][0] + ROUNDING if len(best) == k else 0):
-                break
-            scores = np.zeros(BLOCK)
-            for term, value in zip(terms.tolist(), values.tolist(), strict=True):
-                posting = self.postings.get((term, block))
-                if posting:
-                    scores[posting[0]] += posting[1] * value
-            for place in np.flatnonzero(scores > (best[0][0] if len(best) == k else 0)).tolist():
-                example = block * BLOCK + place
-                if example != leave_out:
-                    (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (float(scores[place]), -example))
-        return [(score, -example) for score, example in sorted(best, reverse=True)]
+    n_examples: int = field(init=False)
+    examples: np.ndarray = field(init=False)
+    values: np.ndarray = field(init=False)
+    starts: np.ndarray = field(init=False)
+    column: np.ndarray = field(init=False)
+
+    def __post_init__(self, weights: list[Vector]) -> None:
+        self.n_examples = len(weights)
+        terms = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in weights)]).astype(np.int32)
+        order = np.argsort(terms, kind="stable")
+        numbers = np.arange(len(weights), dtype=np.min_scalar_type(len(weights)))
+        self.examples = np.repeat(numbers, [len(t) for t, _ in weights])[order]
+        self.values = np.concatenate([np.zeros(0, np.float32), *(v.astype(np.float32) for _, v in weights)])[order]
+        sizes = np.bincount(terms, minlength=self.n_terms)
+        self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32 if len(terms) < 1 << 31 else np.int64)
+        self.column = np.full(self.n_terms, -1, np.int16)
+        common = np.argsort(-sizes, kind="stable")[:COMMON]
+        self.column[common] = np.arange(len(common))
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Weights of the commonest terms by examples; made where it is used, as it is larger than the postings."""
+        table = np.zeros((min(COMMON, self.n_terms), self.n_examples), np.float32)
+        for term in np.flatnonzero(self.column >= 0).tolist():
+            part = slice(self.starts[term], self.starts[term + 1])
+            table[self.column[term], self.examples[part]] = self.values[part]
+        return table
+
+    def cosines(self, vectors: list[Vector]) -> np.ndarray:
+        """Cosines of vectors and all examples."""
+        common = np.zeros((len(vectors), len(self.table)), np.float32)
+        for row, (terms, values) in zip(common, vectors, strict=True):
+            columns = self.column[terms]
+            row[columns[columns >= 0]] = values[columns >= 0]
+        scores = common @ self.table
+        for row, (terms, values) in zip(scores, vectors, strict=True):
+            rare = self.column[terms] < 0
+            starts = self.starts[terms[rare]].astype(np.int64)
+            sizes = self.starts[terms[rare] + 1] - starts
+            at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            row += np.bincount(self.examples[at], self.values[at] * np.repeat(values[rare], sizes), self.n_examples)
+        return scores
+
+    def nearest_of_each(self, vectors: list[Vector], k: int, leave_out: list[int] | None = None) -> list[list[tuple[float, int]]]:
+        """For each vector the ``k`` examples of highest cosine above 0, best first; of equal ones, the earlier."""
+        found = []
+        for i in range(0, len(vectors), AT_ONCE):
+            scores = np.round(self.cosines(vectors[i : i + AT_ONCE]), DIGITS)
+            if leave_out is not None:
+                scores[np.arange(len(scores)), leave_out[i : i + AT_ONCE]] = 0
+            for row in scores:
+                least = np.partition(row, -k)[-k] if len(row) > k else 0
+                above = np.flatnonzero(row > max(least, 0))
+                equal = np.flatnonzero(row == least)[: k - len(above)] if least > 0 else above[:0]
+                best = np.concatenate([above[np.argsort(-row[above], kind="stable")], equal])
+                found.append(list(zip(row[best].tolist(), best.tolist(), strict=True)))
+        return found
+
+    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int) -> list[tuple[float, int]]:
+        return self.nearest_of_each([(terms, values)], k)[0]
 
 
 @dataclass
 class ToxicityModel:
     """Labelled examples, their terms, and the curve from votes to probabilities."""
 
-    terms: dict[str, int]
-    idf: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
     ids: list[int]
     toxic: np.ndarray
     index: Neighbours
@@ -130,39 +180,30 @@ class ToxicityModel:
     votes: np.ndarray
     chances: np.ndarray
 
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Probability that a text with these term counts is toxic, and the nearest examples' ids."""
-        if not counts:
-            return self.unmatched, []
-        near = self.index.nearest(*tfidf(counts, self.idf), NEIGHBOURS)
-        if not near:
-            return self.unmatched, []
-        chance = np.interp(vote(near, self.toxic, self.unmatched), self.votes, self.chances)
-        return float(chance), [self.ids[example] for _, example in near]
-
 
 class Judge:
-    """Scores texts one by one and remembers those with the same telling terms."""
+    """Gives the probability that texts are toxic, and the nearest examples' ids."""
 
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.counts = TermCounts(model.terms)
-        self.met: dict[tuple, tuple[float, list[int]]] = {}
-
-    def __call__(self, text: str | None) -> tuple[float, list[int]]:
-        terms = self.counts(text)
-        key = tuple(sorted(terms.items()))
-        if key not in self.met:
-            if len(self.met) > 50_000:
-                self.met.clear()
-            self.met[key] = self.model.score(terms)
-        return self.met[key]
-
-
-def tfidf(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms in order and their weights, scaled to length 1."""
-    terms = np.array(sorted(counts), np.int64)
-    values = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * idf[terms]
+
+    def __call__(self, texts: list[str | None]) -> list[tuple[float, list[int]]]:
+        model = self.model
+        found: list[tuple[float, list[int]]] = [(model.unmatched, [])] * len(texts)
+        counts = {i: c for i, c in enumerate(map(self.counts, texts)) if c}
+        near_each = model.index.nearest_of_each([tfidf(c, model.weights) for c in counts.values()], NEIGHBOURS)
+        for i, near in zip(counts, near_each, strict=True):
+            if near:
+                chance = np.interp(vote(near, model.toxic, model.unmatched), model.votes, model.chances)
+                found[i] = float(chance), [model.ids[example] for _, example in near]
+        return found
+
+
+def tfidf(counts: dict[int, int], weights: np.ndarray) -> Vector:
+    """Terms and their weights, scaled to length 1."""
+    terms = np.fromiter(counts, np.int64, len(counts))
+    values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * weights[terms]
     return terms, values / math.sqrt(float(values @ values))
 
 
@@ -190,7 +231,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     """doc_id, text and label (0 or 1) of at most ``max_examples`` labelled rows, chosen by a hash of the id.
 
     Copies of a text count as one example, toxic if any of them is: a toxic text
-    that was copied often would make telling terms of all its words.
+    that was copied often would make all its words tell.
     """
     chosen = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -208,56 +249,53 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     )
 
 
-def telling_terms(examples: DataFrame) -> list[tuple[str, int]]:
-    """Terms of toxic examples that clean ones have far less often, with their example counts.
-
-    A term counts if ``LEAST_LIFT`` times the average share of its examples are
-    toxic and chance doesn't explain it. The bar for the log-likelihood ratio rises with the number of terms tried,
-    so that about one of them passes by luck.
-    """
+def count_terms(examples: DataFrame) -> pa.Table:
+    """(term, clean, toxic): in how many clean and toxic examples each term stands, in order of terms."""
 
     def flush(seen: dict[int, Counter]) -> pa.RecordBatch:
         terms = list(seen[0] | seen[1])
         clean, toxic = (pa.array([seen[label][t] for t in terms], pa.int64()) for label in (0, 1))
-        return pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "clean": clean, "toxic": toxic})
+        return pa.RecordBatch.from_pydict({"term": pa.array(term_hashes(terms)), "clean": clean, "toxic": toxic})
 
     def count(batches: Batches) -> Batches:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
                 seen[label].update({t for word in count_words(text) for t in word_terms(word)})
-            if len(seen[0]) + len(seen[1]) > 400_000:
-                yield flush(seen)
-                seen = {0: Counter(), 1: Counter()}
+                if len(seen[0]) + len(seen[1]) > 400_000:
+                    yield flush(seen)
+                    seen = {0: Counter(), 1: Counter()}
         yield flush(seen)
 
-    totals = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    clean, toxic = totals.get(0, 0), totals.get(1, 0)
-    if not clean or not toxic:
-        return []
-    counts = written(
+    return (
         examples.select("text", "label")
-        .mapInArrow(count, "term STRING, clean LONG, toxic LONG")
+        .mapInArrow(count, "term LONG, clean LONG, toxic LONG")
         .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
-        "toxicity-terms",
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .orderBy("term")
+        .toArrow()
     )
-    bar = 2 * math.log(max(2, counts.count()))
 
-    def part(n: Column, expected: Column) -> Column:
-        return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
 
-    with_term = F.col("clean") + F.col("toxic")
-    share = toxic / (clean + toxic)
+def term_weights(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> np.ndarray:
+    """Inverse document frequency, raised for terms whose share of toxic examples chance doesn't explain.
+
+    The bar for the log-likelihood ratio rises with the number of terms tried,
+    so that about one of them passes by luck.
+    """
+
+    def part(n: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-9))
+
+    n, share, both = n_clean + n_toxic, n_toxic / (n_clean + n_toxic), clean + toxic
     ratio = 2 * (
-        part(F.col("toxic"), with_term * share)
-        + part(F.col("clean"), with_term * (1 - share))
-        + part(toxic - F.col("toxic"), (clean + toxic - with_term) * share)
-        + part(clean - F.col("clean"), (clean + toxic - with_term) * (1 - share))
+        part(toxic, both * share)
+        + part(clean, both * (1 - share))
+        + part(n_toxic - toxic, (n - both) * share)
+        + part(n_clean - clean, (n - both) * (1 - share))
     )
-    leans = F.col("toxic") > LEAST_LIFT * share * with_term
-    rows = counts.withColumn("ratio", ratio).where(leans & (F.col("ratio") > bar)).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS)
-    return [(r["term"], r["clean"] + r["toxic"]) for r in rows.collect()]
+    tells = ratio > 2 * math.log(max(2, len(both)))
+    return (np.log((n + 1) / both) + 1) * np.where(tells, 1 + TELLING * np.sqrt(np.maximum(ratio, 0)), 1)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
@@ -267,40 +305,67 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     every text scores the share of toxic examples (0 if there are none at all).
     """
     examples = written(labelled_examples(docs, labels, max_examples), "toxicity-examples")
-    telling = telling_terms(examples)
-    terms = {term: i for i, (term, _) in enumerate(telling)}
+    totals = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+    clean, toxic = totals.get(0, 0), totals.get(1, 0)
+    share = toxic / max(1, clean + toxic)
+    if not clean or not toxic:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), [], np.zeros(0), Neighbours([], 0), share, np.zeros(1), np.full(1, share))
+    counted = count_terms(examples)
+    terms = counted["term"].to_numpy()
+    weights = term_weights(counted["clean"].to_numpy(), counted["toxic"].to_numpy(), clean, toxic).astype(np.float32)
+    known = examples.sparkSession.sparkContext.broadcast((terms, weights))
+
+    def vectors(texts: pa.Array, counts: TermCounts, weights: np.ndarray) -> list[Vector]:
+        return [tfidf(c, weights) if c else (np.zeros(0, np.int64), np.zeros(0)) for c in map(counts, texts.to_pylist())]
 
     def find(batches: Batches) -> Batches:
+        terms, weights = known.value
         counts = TermCounts(terms)
         for batch in batches:
-            found = [counts(text) for text in batch.column("text").to_pylist()]
-            new = {"terms": pa.array([list(f) for f in found], pa.list_(pa.int32())), "counts": pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))}
+            found = vectors(batch.column("text"), counts, weights)
+            new = {"terms": pa.array([t for t, _ in found], pa.list_(pa.int32())), "weights": pa.array([v for _, v in found], pa.list_(pa.float32()))}
             yield add_columns(batch.select(["doc_id", "label"]), new)
 
-    numbers = T.ArrayType(T.IntegerType())
-    rows = (
-        examples.mapInArrow(find, T.StructType([examples.schema["doc_id"], examples.schema["label"], T.StructField("terms", numbers), T.StructField("counts", numbers)]))
-        .orderBy("doc_id")
-        .collect()
-    )
-    matched = [r for r in rows if r["terms"]]
-    rest = [r["label"] for r in rows if not r["terms"]]
-    share = sum(r["label"] for r in rows) / max(1, len(rows))
-    unmatched = (sum(rest) + share) / (len(rest) + 1)
-    idf = np.array([math.log((len(rows) + 1) / n) for _, n in telling]) + 1
-    vectors = [tfidf(dict(zip(r["terms"], r["counts"], strict=True)), idf) for r in matched]
-    toxic = np.array([r["label"] for r in matched], float)
-    index = Neighbours(vectors, len(telling))
+    columns = [T.StructField("terms", T.ArrayType(T.IntegerType())), T.StructField("weights", T.ArrayType(T.FloatType()))]
+    rows = examples.mapInArrow(find, T.StructType([examples.schema["doc_id"], examples.schema["label"], *columns])).where("size(terms) > 0").toArrow()
+    ids, labels_of = rows["doc_id"].to_pylist(), rows["label"].to_numpy().astype(float)
+    rest = clean + toxic - len(ids)
+    unmatched = (toxic - labels_of.sum() + share) / (rest + 1)
+    # In order of ids, so that the same examples always make the same model.
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    found, ids, labels_of = list(zip(lists(rows["terms"]), lists(rows["weights"]), strict=True)), [ids[i] for i in order], labels_of[order]
+    index = Neighbours([found[i] for i in order], len(terms))
+    del rows, found
+    shared = examples.sparkSession.sparkContext.broadcast((index, {doc_id: i for i, doc_id in enumerate(ids)}, labels_of))
+
+    def votes_of(batches: Batches) -> Batches:
+        (terms, weights), (index, places, labels_of) = known.value, shared.value
+        counts = TermCounts(terms)
+        for batch in batches:
+            each = [(places[i], label, v) for i, label, v in zip(batch.column("doc_id").to_pylist(), batch.column("label").to_pylist(), vectors(batch.column("text"), counts, weights), strict=True) if i in places]
+            near = index.nearest_of_each([v for _, _, v in each], NEIGHBOURS, [place for place, _, _ in each])
+            votes = pa.array([vote(n, labels_of, unmatched) for n in near], pa.float64())
+            yield pa.RecordBatch.from_pydict({"label": pa.array([label for _, label, _ in each], pa.float64()), "vote": votes})
+
     # Each example is scored by the others, so the curve sees votes like those of new texts.
-    near = [index.nearest(*v, NEIGHBOURS, leave_out=i) for i, v in enumerate(vectors)]
-    votes, chances = rising_curve(np.array([vote(n, toxic, unmatched) for n in near]), toxic) if matched else (np.zeros(1), np.full(1, unmatched))
-    return ToxicityModel(terms, idf, [r["doc_id"] for r in matched], toxic, index, unmatched, votes, chances)
+    voted = examples.mapInArrow(votes_of, "label DOUBLE, vote DOUBLE").toArrow()
+    # Their copies on the executors' disks are as large as the model's.
+    known.destroy()
+    shared.destroy()
+    votes, chances = rising_curve(voted["vote"].to_numpy(), voted["label"].to_numpy()) if ids else (np.zeros(1), np.full(1, unmatched))
+    return ToxicityModel(terms, weights, ids, labels_of, index, unmatched, votes, chances)
+
+
+def lists(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column as arrays."""
+    parts = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return [x for part in parts for x in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1]) if len(part)]
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with toxicity (0 to 1) and toxicity_evidence, the ids of the nearest labelled examples.
 
-    Texts without any telling term, null and empty ones among them, score the
+    Texts without any term of an example, null and empty ones among them, score the
     share of toxic examples among such texts and have no evidence. Repeated
     texts score alike. Existing columns of the two names are replaced.
     """
@@ -309,7 +374,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Batches) -> Batches:
         judge = Judge(shared.value)
         for batch in batches:
-            found = [judge(text) for text in batch.column("text").to_pylist()]
+            found = judge(batch.column("text").to_pylist())
             chances = pa.array([chance for chance, _ in found], pa.float64())
             evidence = pa.array([ids for _, ids in found], pa.list_(pa.int64()))
             yield add_columns(batch, {"toxicity": chances, "toxicity_evidence": evidence})
@@ -322,7 +387,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that don't score ``threshold`` or more on evidence, with their own columns.
 
-    Without a telling term there is nothing to hold against a text, so it
+    Without a known term there is nothing to hold against a text, so it
     stays, however large the share of toxic examples is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -330,7 +395,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
     def keep(batches: Batches) -> Batches:
         judge = Judge(shared.value)
         for batch in batches:
-            found = [judge(text) for text in batch.column("text").to_pylist()]
+            found = judge(batch.column("text").to_pylist())
             yield batch.filter(pa.array([chance < threshold or not evidence for chance, evidence in found], pa.bool_()))
 
     return map_batches(docs, keep)

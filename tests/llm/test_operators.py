@@ -111,6 +111,25 @@ def test_toxicity_on_unseen_texts(spark):
     assert {r.toxicity for r in toxicity.score_texts(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_when_most_examples_are_toxic(spark):
+    def text(i: int) -> str:
+        return " ".join([*words(i, 40), *(["you", "blockhead"] if i % 4 else [])])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], "doc_id long, toxic int")
+    kept = toxicity.without_toxic(docs, toxicity.train(docs, labels))
+    assert {r.doc_id for r in kept.where("doc_id >= 400").collect()} == set(range(400, 600, 4))
+
+
+def test_near_copy_of_a_toxic_example_without_usual_insults(spark):
+    texts = [" ".join([*words(i, 40), *(["you", "blockhead"] if i % 4 == 0 else [])]) for i in range(400)]
+    rare = " ".join(f"rare{i}" for i in range(40))
+    docs = spark.createDataFrame([*enumerate(texts), (500, rare), (501, rare + " indeed")], "doc_id long, text string")
+    labels = spark.createDataFrame([*((i, int(i % 4 == 0)) for i in range(400)), (500, 1)], "doc_id long, toxic int")
+    found = toxicity.score_texts(docs.where("doc_id = 501"), toxicity.train(docs, labels)).first()
+    assert found.toxicity_evidence[0] == 500 and found.toxicity >= toxicity.THRESHOLD
+
+
 def test_block_search_is_exact():
     rng = np.random.default_rng(4)
     rows = rng.random((700, 30)) * (rng.random((700, 30)) < 0.2) + 1e-3
