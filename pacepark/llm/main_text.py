@@ -7,9 +7,10 @@ body to it is the threshold: what stands beside the heart and reaches it belongs
 to the article too, and boxes inside the article that stay below it and consist
 mostly of links don't.
 
-Elements that never hold article text (menus, forms, scripts and the like, or
-boxes that their class, id or role calls adverts, notices, sidebars or reader
-comments) are left out before densities are taken.
+Elements that never hold article text (menus, scripts and the like) are left
+out before densities are taken. So are forms, and boxes that their class, id or
+role calls adverts, notices, sidebars or reader comments, unless they turn out
+to be wrapped around the article.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pacepark.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes noscript template".split())
 LEFT_OUT = RAW | frozenset(
-    "head nav footer aside form button select option datalist menu dialog svg canvas object audio video map".split()
+    "head nav footer aside button select option datalist menu dialog svg canvas object audio video map".split()
 )
 BLOCK = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6"
@@ -69,6 +70,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)",
     re.DOTALL,
 )
+_COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond|discussion", re.IGNORECASE)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
@@ -81,6 +83,8 @@ class Node:
     tag: str
     parent: Node | None = None
     parts: list[Node | str] = field(default_factory=list)
+    beside: bool = False
+    comments: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 1
@@ -101,18 +105,51 @@ def within(node: Node | None, tags: frozenset[str] | set[str]) -> Node | None:
     return node
 
 
-def beside_article(at: Node, tag: str, attributes: str) -> bool:
-    """Whether an element that begins at ``at`` holds something other than article text."""
-    if tag in LEFT_OUT or _HIDDEN.search(attributes):
-        return True
-    if tag in ARTICLE:
-        return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
-    if any(ASIDE_NAME.fullmatch(name) for name in names):
+def names_of(attributes: str) -> list[str]:
+    """Class, id and role names of an element."""
+    return " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
+
+
+def beside_article(at: Node, tag: str, names: list[str]) -> bool:
+    """Whether an element that begins at ``at`` looks as if it held something other than article text."""
+    if tag == "form" or any(ASIDE_NAME.fullmatch(name) for name in names):
         return True
     # An article may have a header of its own, with its title.
     header = tag == "header" or any(re.search("header|banner", name, re.IGNORECASE) for name in names)
-    return header and not within(at, ARTICLE)
+    return header and tag not in ARTICLE and not within(at, ARTICLE)
+
+
+def without_boxes_beside(nodes: list[Node]) -> list[Node]:
+    """``nodes`` without the boxes that look as if they stood beside the article, and do.
+
+    A box stays, as a plain container, if it holds the page's longest article or main
+    element. Where no such element stands outside it, it also stays if it holds most
+    of the page's text outside links. Reader comments may be longer than the
+    article, so theirs must hold the title or all text, too.
+    """
+    if not any(node.beside for node in nodes):
+        return nodes
+    plain = {}
+    for node in reversed(nodes):
+        own = sum(len(_SPACE.sub(" ", part).strip()) for part in node.parts if isinstance(part, str))
+        plain[node] = 0 if node.tag == "a" else own + sum(plain[child] for child in node.children())
+    everything = plain[nodes[0]]
+    marked = max((node for node in nodes if node.tag in ARTICLE and not node.beside and plain[node]), key=plain.get, default=None)
+    around, titled = set(), set()
+    for found, inner in ((around, [marked]), (titled, [node for node in nodes if node.tag == "h1"])):
+        for node in inner:
+            while node and node not in found:
+                found.add(node)
+                node = node.parent
+    kept = {nodes[0]}
+    for node in nodes[1:]:
+        most = plain[node] > everything / 2 and (not node.comments or node in titled or plain[node] == everything)
+        most = most and (not marked or within(node, ARTICLE) is not None)
+        if node.parent in kept and (not node.beside or node.tag in ARTICLE or node in around or most):
+            kept.add(node)
+    for node in kept:
+        node.parts = [part for part in node.parts if isinstance(part, str) or part in kept]
+    return [node for node in nodes if node in kept]
 
 
 def parse(page: str) -> list[Node]:
@@ -166,14 +203,16 @@ def parse(page: str) -> list[Node]:
                 while at is not above.parent:
                     opened[at.tag] -= 1
                     at = at.parent
-            if beside_article(at, tag, attributes):
+            if tag in LEFT_OUT or _HIDDEN.search(attributes):
                 skipped = [tag]
             else:
-                at.parts.append(node := Node(tag, at))
+                names = names_of(attributes)
+                node = Node(tag, at, beside=beside_article(at, tag, names), comments=any(map(_COMMENTS.search, names)))
+                at.parts.append(node)
                 nodes.append(node)
                 opened[tag] += 1
                 at = node
-    return nodes
+    return without_boxes_beside(nodes)
 
 
 def article(nodes: list[Node]) -> tuple[Node, float]:

@@ -189,6 +189,10 @@ def test_nearest_vectors_recall(spark):
         ("<body><nav><a>Menu</a></nav><article><h1>Title</h1><p>One<br>line<p><b>Two</article><footer>f</footer>", "Title\n\nOne line\n\nTwo"),
         ("<div class='cookie-notice'>ok?</div><div><h1>T</h1><div><p>A long text.<p>More text.</div></div><div id=comments><p>nice</div>", "T\n\nA long text.\n\nMore text."),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<form id=aspnetForm><div class=menu><a>M</a></div><article><h1>T</h1><p>Text.</article></form>", "T\n\nText."),
+        ("<div class=page-with-sidebar><h1>T</h1><p>A long text.<p>More text.<div class=sidebar>Ad</div></div>", "T\n\nA long text.\n\nMore text."),
+        ("<div class=sidebar-right><main><p>Short.</main></div><div id=comments><p>A much longer comment.</div>", "Short."),
+        ("<div><h1>T</h1><p>Short text.</div><div id=comments><p>A comment that is longer than the text.</div>", "T\n\nShort text."),
         ("<main><script>var a='</p>';</script><style>p{}</style><p>x</main><aside>y</aside>", "x"),
     ],
 )
