@@ -5,7 +5,8 @@ tag. The densities of a node's children are summed, and the subtree with the
 largest sum is the heart of the article. The lowest density on the path from the
 body to it is the threshold: what stands beside the heart and reaches it belongs
 to the article too, and boxes inside the article that stay below it and consist
-mostly of links don't.
+mostly of links don't. In an article or main element such boxes are its own lists
+of sources and stay.
 
 Elements that never hold article text (menus, scripts and the like) are left
 out before densities are taken. So are forms, and boxes that their class, id or
@@ -256,7 +257,7 @@ def blocks(top: Node, threshold: float) -> list[str]:
             found.append(_SPACE.sub(" ", "".join(now)).strip())
             now = []
         if part is not None:
-            of_links = part.tag in BOXES and part.link_chars > part.chars / 2 and part.density < threshold
+            of_links = part.tag in BOXES and part.link_chars > part.chars / 2 and part.density < threshold and not within(part, ARTICLE)
             if part is top or not of_links:
                 if part.tag in BLOCK:
                     stack.append(None)

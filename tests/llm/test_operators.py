@@ -193,6 +193,7 @@ def test_nearest_vectors_recall(spark):
         ("<div class=page-with-sidebar><h1>T</h1><p>A long text.<p>More text.<div class=sidebar>Ad</div></div>", "T\n\nA long text.\n\nMore text."),
         ("<div class=sidebar-right><main><p>Short.</main></div><div id=comments><p>A much longer comment.</div>", "Short."),
         ("<div><h1>T</h1><p>Short text.</div><div id=comments><p>A comment that is longer than the text.</div>", "T\n\nShort text."),
+        ("<article><p>A long text.<nav><a>Menu</a></nav><ul class=menu><li><a>Home</a></ul><ul><li><a>Source 1</a><li><a>Source 2</a></ul></article>", "A long text.\n\nSource 1\n\nSource 2"),
         ("<main><script>var a='</p>';</script><style>p{}</style><p>x</main><aside>y</aside>", "x"),
     ],
 )
