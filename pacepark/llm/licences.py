@@ -1,4 +1,4 @@
-"""Licence notices in texts, by a trained paragraph classifier.
+"""Licence notices in texts, by a trained classifier of paragraphs and their sentences.
 
 A logistic regression over word n-grams tells the families of licences apart,
 and all of them from ordinary text. It is trained here, on the notices below
@@ -11,6 +11,7 @@ counts as confirmed once enough of one notice's own words stand in the passage.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,35 +71,51 @@ NOTICES = {
     "All rights reserved": ["All rights reserved.", "Copyright. All rights reserved.", "No part of this publication may be reproduced without prior written permission"],
 }
 NONE = "none"
+for _family, _name in {"MIT": "MIT", "Apache": "Apache 2.0", "BSD": "BSD", "GPL": "GPLv3", "LGPL": "LGPL", "AGPL": "AGPL", "MPL": "MPL"}.items():
+    NOTICES[_family] += [f"{verb} under {_name}" for verb in ("Distributed", "Licensed", "Released")]
 FAMILIES = [NONE, *NOTICES]
 
-# Each notice has one of these; only passages around them are classified.
-SIGNAL = re.compile(r"licen[cs]|copyright|permission|redistribut|reserved|public domain|\bcc0?\b", re.IGNORECASE)
+# Each notice has one of these; only sentences with them are classified. (In lower case, "mit" is a German word.)
+SIGNAL = re.compile(
+    r"licen[cs]|copyright|permission|redistribut|reserved|public domain|\bcc0?\b|creative commons"
+    r"|(?-i:\bMIT\b)|\bapache\b|\bbsd\b|gpl|\bgnu\b|\bmpl\b|mozilla",
+    re.IGNORECASE,
+)
 REACH = 240
 SAMPLE = 4_000
 CONFIRMED = 0.75
 _WORD = re.compile(r"[^\W\d_]+|\d")
+_VERSION = re.compile(r"v(?=\d)")
+_EMPTY_LINE = re.compile(r"\n[^\S\n]*\n\s*")
+# A full stop, then a letter other than a small one: "v. 2.0" goes on.
+_SENTENCE_END = re.compile(r"[.!?\u3002][\"')\]\u00bb\u201d]*+\s++(?=[^\w\s]{0,3}[^\W\d_a-z])")
 FOUND = "start INT, end INT, family STRING, chance DOUBLE, likeness DOUBLE, confirmed BOOLEAN, passage STRING"
 
 
 def ngrams(text: str) -> set[str]:
     """Words in lower case and runs of two and three; digits don't count, as versions vary."""
-    words = [w for w in _WORD.findall(text.lower()) if not w.isdigit()]
+    words = [w for w in _WORD.findall(_VERSION.sub(" ", text.lower())) if not w.isdigit()]
     return {" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
-def passages(text: str) -> list[tuple[int, int]]:
-    """Spans that may hold a notice: signal words with the text of their line around them."""
-    spans: list[tuple[int, int]] = []
-    for found in SIGNAL.finditer(text):
-        start = max(text.rfind("\n", 0, found.start()) + 1, found.start() - REACH)
-        end = text.find("\n", found.end(), found.end() + REACH)
-        end = min(len(text), found.end() + REACH) if end < 0 else end
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
-        else:
-            spans.append((start, end))
-    return spans
+def pieces(end: re.Pattern, text: str, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Spans of a text between the places where ``end`` matches."""
+    for found in end.finditer(text, start, stop):
+        yield start, found.end()
+        start = found.end()
+    yield start, stop
+
+
+def passages(text: str) -> Iterator[list[tuple[int, int]]]:
+    """For each paragraph that may hold notices, the spans of its sentences with signal words.
+
+    A paragraph ends at an empty line; single line breaks are read as spaces.
+    """
+    if not SIGNAL.search(text):
+        return
+    for paragraph in pieces(_EMPTY_LINE, text, 0, len(text)):
+        if SIGNAL.search(text, *paragraph):
+            yield [span for span in pieces(_SENTENCE_END, text, *paragraph) if SIGNAL.search(text, *span)]
 
 
 @dataclass
@@ -117,9 +134,26 @@ class LicenceModel:
         """Likeliest family, its chance, and the largest share of one of its notices that is in the text."""
         chances = self.chances(text)
         family = FAMILIES[int(chances.argmax())]
+        return family, float(chances.max()), self.likeness(text, family)
+
+    def likeness(self, text: str, family: str) -> float:
         grams = ngrams(text)
-        likeness = max((len(own & grams) / len(own) for name, own in self.notices if name == family), default=0.0)
-        return family, float(chances.max()), likeness
+        return max((len(own & grams) / len(own) for name, own in self.notices if name == family), default=0.0)
+
+    def find(self, text: str) -> Iterator[tuple[int, int, str, float, float]]:
+        """Notices of a text: start, end, family, chance and likeness. Neighbouring sentences of one family are one notice."""
+        for spans in passages(text):
+            found: list[tuple[int, int, str, float, float]] = []
+            for start, end in spans:
+                family, chance, likeness = self.judge(text[start:end])
+                if family == NONE:
+                    continue
+                if found and found[-1][1] == start and found[-1][2] == family:
+                    start, _, _, before, _ = found.pop()
+                    chance, likeness = max(chance, before), self.likeness(text[start:end], family)
+                found.append((start, end, family, chance, likeness))
+            for start, end, *rest in found:
+                yield start, start + len(text[start:end].rstrip()), *rest
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -132,7 +166,7 @@ def train(ordinary: list[str], copies: int = 60, rounds: int = 400, sparsity: fl
     random = np.random.default_rng(23)
     notices = [(family, frozenset(ngrams(text))) for family, texts in NOTICES.items() for text in texts]
     terms = {g: i for i, g in enumerate(sorted(set().union(*(own for _, own in notices))))}
-    vocabulary = sorted({w for text in ordinary for w in text.split()}) or ["word"]
+    vocabulary = np.array(sorted({w for text in ordinary for w in text.split()}) or ["word"], object)
     examples: list[tuple[str, int]] = [(text, 0) for text in ordinary]
     words_of_notices = sorted({w for texts in NOTICES.values() for text in texts for w in text.split()})
     examples += [(" ".join(random.choice(words_of_notices, random.integers(1, 8))), 0) for _ in range(len(notices) * copies)]
@@ -148,10 +182,10 @@ def train(ordinary: list[str], copies: int = 60, rounds: int = 400, sparsity: fl
         x[i, [terms[g] for g in ngrams(text) if g in terms]] = 1
     y = np.array([label for _, label in examples])
     aside = random.random(len(y)) < 0.2
-    goal = np.eye(len(FAMILIES), dtype=np.float32)[y]
+    seen, goal = x[~aside], np.eye(len(FAMILIES), dtype=np.float32)[y[~aside]]
     weights, speed = np.zeros((x.shape[1], len(FAMILIES)), np.float32), 0.0
     for _ in range(rounds):
-        slope = x[~aside].T @ (softmax(x[~aside] @ weights) - goal[~aside]) / (~aside).sum()
+        slope = seen.T @ (softmax(seen @ weights) - goal) / len(seen)
         speed = 0.9 * speed - 0.5 * slope
         weights = weights + speed
         weights = np.sign(weights) * np.maximum(0, np.abs(weights) - 0.5 * sparsity)
@@ -172,10 +206,8 @@ def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
         for batch in batches:
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                for start, end in passages(text or ""):
-                    family, chance, likeness = shared.value.judge(text[start:end])
-                    if family != NONE:
-                        found.append((doc_id, start, end, family, chance, likeness, likeness >= CONFIRMED, text[start:end]))
+                for start, end, family, chance, likeness in shared.value.find(text or ""):
+                    found.append((doc_id, start, end, family, chance, likeness, likeness >= CONFIRMED, text[start:end]))
             if found:
                 types = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.bool_(), pa.string())
                 names = ["doc_id", *(c.split()[0] for c in FOUND.split(", "))]

@@ -243,6 +243,23 @@ def test_licence_notices(spark):
     assert all(texts[r.doc_id][r.start : r.end] == r.passage for r in found)
 
 
+def test_wrapped_and_short_licence_notices():
+    model = licences.train([" ".join(words(i, 30)) for i in range(300)])
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software."""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    for text, family in ((mit, "MIT"), (gpl, "GPL"), ("Distributed under GPLv3", "GPL")):
+        found = list(model.find(f"Some title\n\n{text}\n\nmore"))
+        assert [(start, end, name) for start, end, name, *_ in found] == [(12, 12 + len(text), family)]
+        assert found[0][-1] >= licences.CONFIRMED
+
+
 def test_digests_of_document_tokens(spark, data_root):
     row = bpe.document_tokens(spark, os.path.join(data_root, "odd" if os.path.isdir(os.path.join(data_root, "odd")) else "sf0.001")).where("n_tokens = 0").first()
     assert row is None or row.ids_sha256 == hashlib.sha256(b"").hexdigest()
