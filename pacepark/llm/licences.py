@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pacepark.llm.common import Batches
 from pacepark.sources.tables import read_table
 
+UNKNOWN = "unknown"
+
 # Usual short notices of each licence family, in the words that licences ask for.
 NOTICES = {
     "MIT": [
@@ -32,6 +34,7 @@ NOTICES = {
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
+        "You may obtain a copy of the License at",
     ],
     "BSD": [
         "Released under the BSD License.",
@@ -69,6 +72,16 @@ NOTICES = {
     ],
     "CC0": ["Released under CC0 1.0.", "Dedicated to the public domain under CC0 1.0 Universal"],
     "All rights reserved": ["All rights reserved.", "Copyright. All rights reserved.", "No part of this publication may be reproduced without prior written permission"],
+    # Licences of no family above; {} stands for any name.
+    UNKNOWN: [
+        "Licensed under the {} License.",
+        "Released under the {} License, version 1.0",
+        "Distributed under the terms of the {} Public License",
+        "This program and the accompanying materials are made available under the terms of the {} Public License",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+        "This is free and unencumbered software released into the public domain.",
+    ],
 }
 NONE = "none"
 for _family, _name in {"MIT": "MIT", "Apache": "Apache 2.0", "BSD": "BSD", "GPL": "GPLv3", "LGPL": "LGPL", "AGPL": "AGPL", "MPL": "MPL"}.items():
@@ -84,6 +97,7 @@ SIGNAL = re.compile(
 REACH = 240
 SAMPLE = 4_000
 CONFIRMED = 0.75
+LEAST_CHANCE = 0.5
 _WORD = re.compile(r"[^\W\d_]+|\d")
 _VERSION = re.compile(r"v(?=\d)")
 _EMPTY_LINE = re.compile(r"\n[^\S\n]*\n\s*")
@@ -131,10 +145,16 @@ class LicenceModel:
         return softmax(self.weights[at].sum(axis=0) + self.weights[-1])
 
     def judge(self, text: str) -> tuple[str, float, float]:
-        """Likeliest family, its chance, and the largest share of one of its notices that is in the text."""
+        """Likeliest family, its chance, and the largest share of one of its notices that is in the text.
+
+        What reads as a notice, but of no family with ``LEAST_CHANCE``, has an unknown licence.
+        """
         chances = self.chances(text)
         family = FAMILIES[int(chances.argmax())]
-        return family, float(chances.max()), self.likeness(text, family)
+        chance = float(chances.max())
+        if chance < LEAST_CHANCE:
+            family, chance = UNKNOWN, 1 - float(chances[FAMILIES.index(NONE)])
+        return family, chance, self.likeness(text, family)
 
     def likeness(self, text: str, family: str) -> float:
         grams = ngrams(text)
@@ -173,7 +193,7 @@ def train(ordinary: list[str], copies: int = 60, rounds: int = 400, sparsity: fl
     for family, texts in NOTICES.items():
         for text in texts:
             for _ in range(copies):
-                words = [w for w in text.split() if random.random() > 0.05]
+                words = [w if w != "{}" else str(random.choice(vocabulary)) for w in text.split() if random.random() > 0.05]
                 around = [" ".join(random.choice(vocabulary, random.integers(0, 12))) for _ in range(2)]
                 examples.append((f"{around[0]} {' '.join(words)} {around[1]}", FAMILIES.index(family)))
     x = np.zeros((len(examples), len(terms) + 1), np.float32)
@@ -197,7 +217,8 @@ def train(ordinary: list[str], copies: int = 60, rounds: int = 400, sparsity: fl
 def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """(doc_id, start, end, family, chance, likeness, confirmed, passage): notices in the texts of ``docs``.
 
-    One row per passage that the classifier takes for a notice; texts without any,
+    One row per passage that the classifier takes for a notice, of family
+    "unknown" if it is none of those listed; texts without any,
     null and empty ones among them, have no row. Repeated rows repeat theirs.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -260,6 +260,19 @@ the Free Software Foundation, either version 3 of the License, or
         assert found[0][-1] >= licences.CONFIRMED
 
 
+def test_notices_of_unlisted_licences():
+    model = licences.train([" ".join(words(i, 30)) for i in range(300)])
+    texts = {
+        "Licensed under the Artistic License.": ["unknown"],
+        "Made available under the terms of the Eclipse Public License 2.0": ["unknown"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.": ["unknown"],
+        "Released under the MIT License.": ["MIT"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL"],
+        "He lost his driving licence.": [],
+    }
+    assert {text: [family for _, _, family, *_ in model.find(text)] for text in texts} == texts
+
+
 def test_digests_of_document_tokens(spark, data_root):
     row = bpe.document_tokens(spark, os.path.join(data_root, "odd" if os.path.isdir(os.path.join(data_root, "odd")) else "sf0.001")).where("n_tokens = 0").first()
     assert row is None or row.ids_sha256 == hashlib.sha256(b"").hexdigest()
