@@ -31,9 +31,9 @@ from pacepark.sources.tables import read_table
 STATES = 6
 FREQUENT = 1 << 19
 SHARED = 1 << 12
-WARM_UP_TEXTS = 4_000
-WARM_UP_ROUNDS = 10
-ROUNDS = 2
+# Training ends after so many rounds, once one gains less than this (natural log) per word.
+LEAST_ROUNDS = 12
+SETTLED = 1e-3
 WINDOW = 128
 WINDOWS_AT_ONCE = 4096
 # Words below this count say little of their own, however small the corpus.
@@ -95,13 +95,16 @@ def walk(model: StateModel, places: np.ndarray, starts: np.ndarray, sizes: np.nd
         yield states, chance
 
 
-def expected_counts(model: StateModel, places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, first: np.ndarray):
+def expected_counts(model: StateModel, places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, first: np.ndarray, likelihoods: list[float] | None = None):
     """Baum-Welch counts of starts, steps and places over windows of texts, the longest first.
 
-    Windows that don't begin a text start from the states' overall shares.
+    Windows that don't begin a text start from the states' overall shares. Their
+    log likelihood under ``model`` is added to ``likelihoods``.
     """
     usual = np.linalg.matrix_power(model.step, 64)[0]
     ahead = list(walk(model, places, starts, sizes, np.where(first[:, None], model.start, usual)))
+    if likelihoods is not None:
+        likelihoods.append(sum(float(np.log(chance).sum()) for _, chance in ahead))
     step, weights = np.zeros((STATES, STATES)), np.zeros((int(sizes.sum()), STATES))
     at, done = np.zeros(len(weights), np.int64), 0
     back = np.ones((0, STATES))
@@ -139,21 +142,26 @@ def windows(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield begin[part], length[part], number[part] == 0
 
 
-def train_once(texts: DataFrame, model: StateModel) -> StateModel:
-    """One round of Baum-Welch over all ``texts`` (column places), counted where they lie."""
+def train_once(texts: DataFrame, model: StateModel) -> tuple[StateModel, float]:
+    """One round of Baum-Welch over all ``texts`` (column places), counted where they lie.
+
+    Returns the new model and the log likelihood of the texts under the old one.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     columns = [f"s{s}" for s in range(STATES)]
 
     def count(batches: Batches) -> Batches:
         model = shared.value
-        total = np.zeros((1 + STATES + len(model.place), STATES))
+        total = np.zeros((1 + STATES + len(model.place) + 1, STATES))
+        likelihoods: list[float] = []
         for batch in batches:
             places, starts, sizes = flat(batch)
             for part in windows(starts, sizes):
-                start, step, place = expected_counts(model, places, *part)
+                start, step, place = expected_counts(model, places, *part, likelihoods)
                 total[0] += start
                 total[1 : 1 + STATES] += step
-                total[1 + STATES :] += place
+                total[1 + STATES : -1] += place
+        total[-1, 0] = sum(likelihoods)
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, s]) for s in range(STATES))], ["row", *columns])
 
@@ -164,9 +172,9 @@ def train_once(texts: DataFrame, model: StateModel) -> StateModel:
         .agg(*[F.sum(c).alias(c) for c in columns])
         .toPandas()  # a row per place and state, whatever the size of the corpus
     )
-    total = np.zeros((1 + STATES + len(model.place), STATES))
+    total = np.zeros((1 + STATES + len(model.place) + 1, STATES))
     total[sums["row"].to_numpy(int)] = sums[columns].to_numpy()
-    return StateModel.from_counts(total[0], total[1 : 1 + STATES], total[1 + STATES :])
+    return StateModel.from_counts(total[0], total[1 : 1 + STATES], total[1 + STATES : -1]), float(total[-1, 0])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -251,14 +259,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts = written(docs.mapInArrow(encode, "doc_id LONG, learn BOOLEAN, places ARRAY<INT>, own_base DOUBLE, own_known LONG"), "encoded-texts")
     model = StateModel.unlike_states(totals)
     learnt = texts.where("learn")
-    chosen = learnt.select(F.col("doc_id").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(WARM_UP_TEXTS)
-    sample = written(
-        learnt.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select("places").repartition(8), "warm-up-texts"
-    )
-    for _ in range(WARM_UP_ROUNDS):
-        model = train_once(sample, model)
-    for _ in range(ROUNDS):
-        model = train_once(learnt, model)
+    done, before, likelihood = 0, -np.inf, 0.0
+    while done < LEAST_ROUNDS or likelihood - before > SETTLED * n_train:
+        before = likelihood if done else -np.inf
+        model, likelihood = train_once(learnt, model)
+        done += 1
     trained = spark.sparkContext.broadcast(model)
 
     def forward(batches: Batches) -> Batches:

@@ -221,6 +221,13 @@ def test_language_model_beats_word_frequencies(spark, data_root):
     assert (found.score > found.base_score).mean() > 0.95
 
 
+def test_every_round_learns_from_all_texts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(hidden_markov, "train_once", lambda texts, model: (sizes.append(texts.count()) or model, 0.0))
+    hidden_markov.score_texts(spark.range(4500).selectExpr("id AS doc_id", "'a b' AS text", "true AS learn"))
+    assert set(sizes) == {4500}
+
+
 def test_token_shards_round_trip(spark, odd_docs):
     tiktoken = pytest.importorskip("tiktoken")
     path, folder = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.RANKS_FILE), f"{new_work_dir(spark, 'shards')}/out"
