@@ -28,10 +28,9 @@ def classify(raw: DataFrame, text_col: str) -> DataFrame:
 
     ``reason`` is NULL for usable rows and names the refusal otherwise.
     """
+    text = [] if text_col == PAYLOAD_COLUMN else [F.col(text_col).alias(PAYLOAD_COLUMN)]
     # Behind explode the parse can't be copied into every expression that reads it.
-    parsed = raw.select(
-        "*", F.col(text_col).alias(PAYLOAD_COLUMN), F.explode(F.array(payload.parse(F.col(text_col)))).alias(VARIANT_COLUMN)
-    )
+    parsed = raw.select("*", *text, F.explode(F.array(payload.parse(F.col(text_col)))).alias(VARIANT_COLUMN))
     return parsed.withColumn(
         REASON_COLUMN, payload.reject_reason(F.col(PAYLOAD_COLUMN), F.col(VARIANT_COLUMN))
     )
@@ -91,9 +90,29 @@ def profile_order() -> list[Column]:
     ]
 
 
+def latest_typed(classified: DataFrame, fields: Sequence[Field], keys: Sequence[str], order: Sequence[Column],
+                 rank_by: Sequence[str], keep: Sequence[str] = ("run_date", "run_time")) -> DataFrame:
+    """Newest usable version per key, typed, with ``keep`` and the payload text.
+
+    Only the payload text and the columns that ``keys`` and ``order`` read
+    (``rank_by`` names those among ``fields``) cross the shuffle. The other
+    columns are read from the payloads that won.
+    """
+    usable = classified.where(F.col(REASON_COLUMN).isNull())
+    ranked = latest_per_key(
+        usable.select(
+            *payload.extract_all(F.col(VARIANT_COLUMN), [f for f in fields if f.name in rank_by]),
+            *keep, PAYLOAD_COLUMN,
+        ),
+        keys, order,
+    )
+    return typed(classify(ranked.select(*keep, PAYLOAD_COLUMN), PAYLOAD_COLUMN), fields, keep)
+
+
 def latest_activities(landing: DataFrame) -> DataFrame:
     """Newest typed version of every landed activity (45 columns)."""
-    rows = latest_per_key(typed_activities(landing), ["id"], activity_order())
+    classified = classify(landing.select("athlete_activities", "run_date", "run_time"), "athlete_activities")
+    rows = latest_typed(classified, ACTIVITY_FIELDS, ["id"], activity_order(), ["id", "start_date"])
     return rows.drop(PAYLOAD_COLUMN)
 
 

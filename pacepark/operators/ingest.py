@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacepark.functions import payload
+from pacepark.session import new_work_dir
 
 ACTIVITIES_JOB = "activities_raw"
 PROFILE_JOB = "profile_raw"
@@ -31,6 +32,11 @@ UNPARSABLE = "unparsable"
 NOT_ARRAY = "not_array"
 NOT_PROFILE = "not_profile"
 
+# How a full load and the current activities can differ.
+NOT_STORED = "not_stored"
+NOT_AT_SOURCE = "not_at_source"
+PERIOD_SECONDS = 10 * 86_400
+
 
 def _runs(sync_runs: DataFrame) -> DataFrame:
     return sync_runs.select(
@@ -153,6 +159,66 @@ def sync_run_audit(sync_runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def full_load_reconciliation(sync_runs: DataFrame, responses: DataFrame, activities: DataFrame) -> DataFrame:
+    """Where each full load and the current activities differ, by run and activity id.
+
+    ``not_stored``: the run returned the id, but ``activities`` lacks it.
+    ``not_at_source``: ``activities`` holds it for the run's athlete, with a start
+    before the run and inside the window of a response that wasn't full, and the
+    run didn't return it. A full page may be cut off and a failed response shows
+    nothing, so neither proves an absence.
+
+    Response bodies are parsed once and reduced to ids, which are written.
+    Stored activities meet the windows by an equality join on (athlete, period
+    of ten days), so a busy athlete is split over periods.
+    """
+    spark = responses.sparkSession
+    runs = sync_runs.where((F.col("job_name") == ACTIVITIES_JOB) & (F.col("load_type") == FULL)).select(
+        "run_id", F.col("athlete_id").alias("run_athlete"), "run_time"
+    )
+    parsed = responses.where((F.col("status_code") == 200) & payload.is_array_text("body")).select(
+        "run_id", "after_epoch", "before_epoch",
+        # Behind explode the parse can't be copied into every expression that reads it.
+        F.explode(F.array(F.try_variant_get(payload.parse("body"), "$", "array<variant>"))).alias("elements"),
+    )
+    ids = F.transform("elements", lambda e: payload.integral(e, "$.id"))
+    used = parsed.where(F.col("elements").isNotNull()).join(runs, "run_id").select(
+        "run_id", "run_athlete", "run_time", "after_epoch", "before_epoch",
+        F.array_compact(ids).alias("ids"), (F.size("elements") < FULL_PAGE_SIZE).alias("complete"),
+    )
+    path = f"{new_work_dir(spark, 'full-loads')}/returned"
+    used.write.parquet(path)
+    used = spark.read.schema(used.schema).parquet(path)
+    returned = used.select("run_id", "run_athlete", F.explode("ids").alias("id")).distinct()
+
+    def period(epoch: Column) -> Column:
+        # Everything before 1970 is one period, so that an open window has a bounded number of them.
+        return F.greatest(F.floor(epoch / F.lit(PERIOD_SECONDS)), F.lit(0))
+
+    end = F.least("before_epoch", F.unix_seconds("run_time") + 1)
+    windows = used.where(F.col("complete") & (F.col("after_epoch") < end)).select(
+        "run_id", "run_athlete", "run_time", "after_epoch", "before_epoch",
+        F.explode(F.sequence(period(F.col("after_epoch")), period(end))).alias("period"),
+    )
+    second = F.unix_seconds("start_date")
+    stored = activities.where(F.col("start_date").isNotNull()).select(
+        "id", F.col("athlete_id").alias("run_athlete"), "start_date", second.alias("second"), period(second).alias("period")
+    )
+    expected = stored.join(windows, ["run_athlete", "period"]).where(
+        "start_date < run_time AND second >= after_epoch AND second < before_epoch"
+    ).select("run_id", "run_athlete", "id").distinct()
+
+    missing = {
+        NOT_STORED: returned.join(activities.select("id"), "id", "left_anti"),
+        NOT_AT_SOURCE: expected.join(returned.select("run_id", "id"), ["run_id", "id"], "left_anti"),
+    }
+    found = [
+        rows.select("run_id", "id", F.col("run_athlete").alias("athlete_id"), F.lit(state).alias("state"))
+        for state, rows in missing.items()
+    ]
+    return found[0].unionByName(found[1])
+
+
 # Profiles -----------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacepark.operators.ingest import ACTIVITIES_JOB
@@ -20,6 +20,8 @@ PROFILE_SCOPE = "profile:read_all"
 # Text shown in place of a hidden token.
 MASK = "***-**-****"
 KEY = ["athlete_id", "scope"]
+# Parts that new keys are numbered in, each by a task of its own.
+ID_PARTS = 1024
 
 
 def is_expired(expires_at: Column, now_epoch: Column | int) -> Column:
@@ -73,16 +75,44 @@ def masked_tokens(tokens: DataFrame, allowed: Sequence[str], viewer: Column | st
     )
 
 
+def latest_refreshes(refreshes: DataFrame) -> DataFrame:
+    """Per key the latest refresh (then the one with the largest id), as a struct ``_r``."""
+    return refreshes.groupBy(*KEY).agg(
+        F.max(F.struct("refreshed_at", "refresh_id", "access_token", "refresh_token", "expires_at")).alias("_r")
+    )
+
+
+def new_enrolments(tokens: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """A token row with a new id for every key that ``refreshes`` holds and ``tokens`` doesn't.
+
+    Ids go on from the largest stored one, without gaps. Keys are numbered
+    within ``ID_PARTS`` parts, and each part starts where the ones before it
+    end, so no task sees all keys. The same input gives the same ids. Refreshes
+    without an athlete or a scope have no key and are left out.
+    """
+    whole_key = F.col("athlete_id").isNotNull() & F.col("scope").isNotNull()
+    fresh = latest_refreshes(refreshes.where(whole_key)).join(tokens.select(*KEY), KEY, "left_anti")
+    parts = fresh.withColumn("_part", F.pmod(F.xxhash64(*KEY), F.lit(ID_PARTS)))
+    # One row per part: few enough for a single task.
+    ahead = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_ahead"),
+    )
+    largest = F.greatest(tokens.agg(F.max("id")).scalar(), F.lit(0))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*KEY))
+    numbered = parts.withColumn("_within", within).join(F.broadcast(ahead), "_part")
+    return numbered.select(
+        (largest + F.col("_ahead") + F.col("_within")).cast("bigint").alias("id"),
+        *KEY, "_r.access_token", "_r.expires_at", "_r.refresh_token",
+    )
+
+
 def apply_refreshes(tokens: DataFrame, refreshes: DataFrame) -> DataFrame:
     """Write issued tokens back by key: update matches, insert nothing.
 
-    The latest refresh per key (then the largest refresh id) wins; every
-    stored row of that key takes it.
+    The latest refresh per key wins; every stored row of that key takes it.
     """
-    latest = refreshes.groupBy(*KEY).agg(
-        F.max(F.struct("refreshed_at", "refresh_id", "access_token", "refresh_token", "expires_at")).alias("_r")
-    )
-    joined = tokens.join(latest, KEY, "left")
+    joined = tokens.join(latest_refreshes(refreshes), KEY, "left")
     hit = F.col("_r").isNotNull()
     return joined.select(
         "id", "athlete_id", "scope",

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacepark.operators import metrics, streaks
+from pacepark.operators import metrics, streaks, training
 from pacepark.session import use_utc
 from pacepark.sources.tables import read_table
 
@@ -106,6 +106,16 @@ def filtered_totals(
     return metrics.dashboard_counters(rows)
 
 
+def fitness_and_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, fitness and fatigue of every athlete on every day."""
+    return training.fitness_and_fatigue(_activities(spark, tables_dir))
+
+
+def overlapping_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities recorded at the same time as others of their athlete."""
+    return training.overlapping_recordings(_activities(spark, tables_dir))
+
+
 def speed_vs_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.pairs(_activities(spark, tables_dir), "average_speed", "average_cadence")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pacepark import schemas
 from pacepark.functions import payload
 from pacepark.functions.dates import local_date, monday
-from pacepark.operators import cleanse, enrich, ingest, quality, storage, tokens, windows
+from pacepark.operators import cleanse, enrich, history, inferred, ingest, quality, storage, tokens, windows
 from pacepark.session import new_work_dir, use_utc
 from pacepark.sources.tables import read_table
 
@@ -75,6 +75,35 @@ def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.payload_schema_profile(_landing(spark, tables_dir))
 
 
+def json_infer_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all landed payloads as one typed table; return its key paths with type and filled rows."""
+    work = new_work_dir(spark, "typed-payloads")
+    rows, schema = inferred.parse_payloads(_landing(spark, tables_dir), "athlete_activities")
+    storage.overwrite(rows, f"{work}/payloads")
+    return inferred.filled_paths(spark.read.schema(rows.schema).parquet(f"{work}/payloads"), schema)
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every athlete's profile as versions with validity dates."""
+    return history.profile_history(cleanse.latest_profiles_by_run(_read(spark, tables_dir, "profile_landing")))
+
+
+def activity_profile_at_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every activity with place, membership and weight as known when it started."""
+    snapshots = cleanse.latest_profiles_by_run(_read(spark, tables_dir, "profile_landing"))
+    return history.profile_at_start(
+        _read(spark, tables_dir, "activities"), snapshots, ["city", "state", "country", "premium", "weight"]
+    )
+
+
+def full_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities that full loads returned but the table lacks, or that the source no longer has."""
+    return ingest.full_load_reconciliation(
+        _read(spark, tables_dir, "sync_runs"), _read(spark, tables_dir, "activity_responses"),
+        _read(spark, tables_dir, "activities"),
+    )
+
+
 def approx_weekly_active_athletes(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct athletes per local Monday week, from landed rows.
 

@@ -28,6 +28,9 @@ from pacepark.sources.tables import read_table
 # Cleansed rows are stamped with the scheduled run time of their run date.
 RUN_CLOCK = dt.time(4, 30, 40)
 
+# Column of the current table that holds the payload a merged row was read from.
+SOURCE_PAYLOAD = "source_payload"
+
 # Landed rows as read back, also when a run landed none.
 PROFILE_RAW_SCHEMA = "athlete_profile variant, run_time timestamp, run_date date"
 ACTIVITY_RAW_SCHEMA = "athlete_activities variant, run_time timestamp, run_date date"
@@ -183,6 +186,49 @@ def upsert_latest(spark: SparkSession, landing: DataFrame, table_path: str, work
     )
 
 
+def merge_run_dates(spark: SparkSession, landing: DataFrame, table_path: str, work_dir: str,
+                    stored: DataFrame | None = None) -> list[dt.date | None]:
+    """Merge the run dates of ``landing`` into the current table so that the newest fetch of each id stays.
+
+    A landed row replaces a stored one only if its ``run_time`` is later, so run
+    dates may come in any order, in one call or many, and again: the table ends
+    up the same. Of landed rows with one ``run_time`` the later start wins, then
+    the smaller payload text; the table keeps that text in ``source_payload``
+    (NULL for rows that were never replaced, which win every tie), because a run
+    date merged later may bring the other row of a tie. Replaced rows keep their
+    ``athlete_intelligence``. Refused rows go to ``{work_dir}/rejected_activities``
+    with their reason. After a stop, call it again: it completes the swap and
+    merges what is missing. ``stored`` is as in :func:`storage.merge_upsert`.
+    """
+    use_utc(spark)
+    storage.finish_swap(spark, table_path)
+    classified = cleanse.classify(landing, "athlete_activities")
+    bad = cleanse.rejected(classified, "athlete_activities", keep=("run_date", "run_time"))
+    (
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(storage.PARTITION).parquet(f"{work_dir}/rejected_activities")
+    )
+    newest_fetch = [
+        F.col("run_time").desc_nulls_last(), F.col("start_date").desc_nulls_last(), F.col(PAYLOAD_COLUMN).asc(),
+    ]
+    landed = cleanse.latest_typed(classified, schemas.ACTIVITY_FIELDS, ["id"], newest_fetch, ["id", "start_date"])
+    landed = landed.withColumnRenamed(PAYLOAD_COLUMN, SOURCE_PAYLOAD)
+    current = storage.read(spark, table_path) if stored is None else stored
+    if SOURCE_PAYLOAD not in current.columns:
+        current = current.withColumn(SOURCE_PAYLOAD, F.lit(None).cast("string"))
+    # Structs compare field by field with NULL first, so a missing time is the oldest.
+    fetched, version = F.struct("run_time"), F.struct("run_time", "start_date")
+    known = current.select("id", fetched.alias("_fetched"), version.alias("_version"), F.col(SOURCE_PAYLOAD).alias("_text"))
+    newer = F.when(F.col("_text").isNull(), fetched > F.col("_fetched")).otherwise(
+        (version > F.col("_version")) | (version.eqNullSafe(F.col("_version")) & (F.col(SOURCE_PAYLOAD) < F.col("_text")))
+    )
+    source = landed.join(known, "id", "left").where(F.col("_fetched").isNull() | newer)
+    return storage.merge_upsert(
+        spark, table_path, source.select(*schemas.ACTIVITY_SOURCE_COLUMNS, SOURCE_PAYLOAD),
+        f"{work_dir}/staging-{uuid.uuid4().hex[:8]}", keep_on_update=["athlete_intelligence"], stored=stored,
+    )
+
+
 def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, work_dir: str,
                    model: enrich.Model = enrich.rule_based_model, dates_per_merge: int = 1) -> list[str]:
     """Merge every landed run date in ascending order onto the current table.
@@ -239,6 +285,22 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
     return merged
 
 
+def enrol_tokens(spark: SparkSession, refreshes: DataFrame, table_path: str, work_dir: str) -> DataFrame:
+    """Append a row with an id of its own for every issued token whose key is not stored yet.
+
+    Stored rows and their ids stay as they are. The new rows are written before
+    they are appended, so they get their ids once. If the append stops half
+    way, call it again: keys that arrived are stored by then, and the rest get
+    higher ids. Returns the appended rows.
+    """
+    stored = storage.read(spark, table_path)
+    staged = f"{work_dir}/enrolled-{uuid.uuid4().hex[:8]}"
+    storage.overwrite(tokens.new_enrolments(stored, refreshes), staged)
+    enrolled = spark.read.schema(schemas.struct(schemas.TOKEN_COLUMNS)).parquet(staged)
+    storage.append(enrolled, table_path, partition_by=())
+    return enrolled
+
+
 def write_back_tokens(spark: SparkSession, refreshes: DataFrame, table_path: str, work_dir: str) -> None:
     """Apply issued tokens to the stored token table, replacing its rows."""
     storage.finish_swap(spark, table_path)
@@ -327,6 +389,19 @@ def merge_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.overlaid(spark, stored, f"{work}/activities", changed).select(*schemas.ACTIVITY_COLUMNS)
 
 
+def activities_out_of_order_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every landed run date into activities, newest fetch first; return the merged table.
+
+    The order of run dates doesn't matter to the merge, so all of them go in at
+    once. The source table stays as it is: only rewritten run dates are stored anew.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "out-of-order-merge")
+    stored = read_table(spark, tables_dir, "activities")
+    changed = merge_run_dates(spark, _landing(spark, tables_dir), f"{work}/activities", work, stored=stored)
+    return storage.overlaid(spark, stored, f"{work}/activities", changed).select(*schemas.ACTIVITY_COLUMNS)
+
+
 def activities_history_replay_job(spark: SparkSession, tables_dir: str, dates_per_merge: int = 16) -> DataFrame:
     """Replay every landed run date, in order, onto a copy of activities."""
     use_utc(spark)
@@ -355,6 +430,15 @@ def token_refresh_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*[c for c, _ in schemas.TOKEN_COLUMNS])
 
 
+def token_enrolment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append newly authorised athletes and scopes to a copy of the token table; return the new rows."""
+    use_utc(spark)
+    work = new_work_dir(spark, "token-enrolment")
+    table = f"{work}/tokens"
+    materialize(read_table(spark, tables_dir, "athlete_tokens"), table, partition_by=None)
+    return enrol_tokens(spark, read_table(spark, tables_dir, "token_refreshes"), table, work)
+
+
 def weekly_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly chain for the latest scheduled run date.
 
