@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -22,15 +22,15 @@ Batches = Iterator[pa.RecordBatch]
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` in the shared work area and read it back.
+def written(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` in the shared work area, in a folder per value of ``partition_by``, and read it back.
 
     Cuts the lineage: a later step that loses an executor rereads these files
     instead of repeating the work. Reading with the known schema also makes an
     empty result readable.
     """
     path = f"{new_work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path, compression="zstd")
+    df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
