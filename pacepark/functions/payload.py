@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacepark.schemas import Field
@@ -33,6 +33,14 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """``rows`` with the text column parsed to VARIANT as column ``name``.
+
+    Behind explode the parse can't be copied into every expression that reads it.
+    """
+    return rows.select("*", F.explode(F.array(parse(text))).alias(name))
+
+
 def is_object_text(text: Column | str) -> Column:
     """True when valid JSON text holds an object (checked on the text, no parse)."""
     return _col(text).rlike(_OBJECT_TEXT)

@@ -28,10 +28,8 @@ def classify(raw: DataFrame, text_col: str) -> DataFrame:
 
     ``reason`` is NULL for usable rows and names the refusal otherwise.
     """
-    text = [] if text_col == PAYLOAD_COLUMN else [F.col(text_col).alias(PAYLOAD_COLUMN)]
-    # Behind explode the parse can't be copied into every expression that reads it.
-    parsed = raw.select("*", *text, F.explode(F.array(payload.parse(F.col(text_col)))).alias(VARIANT_COLUMN))
-    return parsed.withColumn(
+    named = raw.withColumn(PAYLOAD_COLUMN, F.col(text_col))
+    return payload.parsed(named, PAYLOAD_COLUMN, VARIANT_COLUMN).withColumn(
         REASON_COLUMN, payload.reject_reason(F.col(PAYLOAD_COLUMN), F.col(VARIANT_COLUMN))
     )
 

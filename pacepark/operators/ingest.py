@@ -63,9 +63,7 @@ def response_reason(load_type: Column, status: Column, body_variant: Column, bod
 def classify_activity_responses(responses: DataFrame, sync_runs: DataFrame) -> DataFrame:
     """Responses with their run, parsed body (``_body``) and refusal ``reason``."""
     joined = responses.join(_runs(sync_runs), "run_id", "left")
-    body = payload.parse(F.col("body"))
-    joined = joined.withColumn("_body", body)
-    return joined.withColumn(
+    return payload.parsed(joined, "body", "_body").withColumn(
         "reason",
         response_reason(F.col("load_type"), F.col("status_code"), F.col("_body"), F.col("body"),
                         F.col("_run_found")),
@@ -130,10 +128,10 @@ def sync_run_audit(sync_runs: DataFrame, responses: DataFrame) -> DataFrame:
     Responses are reduced to one row per run before the join, so the join
     moves one small row per run instead of whole bodies.
     """
-    body = payload.parse(F.col("body"))
-    ok = (F.col("status_code") == 200) & body.isNotNull() & payload.is_array_text(F.col("body"))
+    ok = (F.col("status_code") == 200) & F.col("_body").isNotNull() & payload.is_array_text(F.col("body"))
+    returned = F.when(ok, F.array_size(F.try_variant_get("_body", "$", "array<variant>")))
     per_run = (
-        responses.select("run_id", ok.alias("ok"), F.when(ok, F.array_size(F.try_variant_get(body, "$", "array<variant>"))).alias("n"))
+        payload.parsed(responses, "body", "_body").select("run_id", ok.alias("ok"), returned.alias("n"))
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("responses"),
@@ -176,11 +174,8 @@ def full_load_reconciliation(sync_runs: DataFrame, responses: DataFrame, activit
     runs = sync_runs.where((F.col("job_name") == ACTIVITIES_JOB) & (F.col("load_type") == FULL)).select(
         "run_id", F.col("athlete_id").alias("run_athlete"), "run_time"
     )
-    parsed = responses.where((F.col("status_code") == 200) & payload.is_array_text("body")).select(
-        "run_id", "after_epoch", "before_epoch",
-        # Behind explode the parse can't be copied into every expression that reads it.
-        F.explode(F.array(F.try_variant_get(payload.parse("body"), "$", "array<variant>"))).alias("elements"),
-    )
+    arrays = responses.where((F.col("status_code") == 200) & payload.is_array_text("body"))
+    parsed = payload.parsed(arrays, "body", "_body").withColumn("elements", F.try_variant_get("_body", "$", "array<variant>"))
     ids = F.transform("elements", lambda e: payload.integral(e, "$.id"))
     used = parsed.where(F.col("elements").isNotNull()).join(runs, "run_id").select(
         "run_id", "run_athlete", "run_time", "after_epoch", "before_epoch",
@@ -224,7 +219,7 @@ def full_load_reconciliation(sync_runs: DataFrame, responses: DataFrame, activit
 
 def classify_profile_responses(responses: DataFrame, sync_runs: DataFrame) -> DataFrame:
     joined = responses.join(_runs(sync_runs), "run_id", "left")
-    joined = joined.withColumn("_body", payload.parse(F.col("body")))
+    joined = payload.parsed(joined, "body", "_body")
     body_reason = payload.reject_reason(F.col("body"), F.col("_body"))
     reason = (
         F.when(F.col("_run_found").isNull(), F.lit(UNKNOWN_RUN))

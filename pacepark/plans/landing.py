@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacepark import schemas
-from pacepark.functions import payload
 from pacepark.functions.dates import local_date, monday
 from pacepark.operators import cleanse, enrich, history, inferred, ingest, quality, storage, tokens, windows
 from pacepark.session import new_work_dir, use_utc
@@ -110,14 +109,10 @@ def approx_weekly_active_athletes(spark: SparkSession, tables_dir: str, rsd: flo
     Repeats do not change a distinct count, so no de-duplication is needed
     before the HyperLogLog++ sketch.
     """
-    landing = _landing(spark, tables_dir)
-    v = payload.parse(F.col("athlete_activities"))
-    rows = landing.select(
-        v.alias("_v"), F.col("athlete_activities")
-    ).where(payload.reject_reason(F.col("athlete_activities"), F.col("_v")).isNull())
-    typed = rows.select(
-        F.try_variant_get("_v", "$.athlete.id", "int").alias("athlete_id"),
-        F.try_variant_get("_v", "$.start_date_local", "timestamp_ntz").alias("local_start"),
+    classified = cleanse.classify(_landing(spark, tables_dir), "athlete_activities")
+    typed = classified.where(F.col(cleanse.REASON_COLUMN).isNull()).select(
+        F.try_variant_get(cleanse.VARIANT_COLUMN, "$.athlete.id", "int").alias("athlete_id"),
+        F.try_variant_get(cleanse.VARIANT_COLUMN, "$.start_date_local", "timestamp_ntz").alias("local_start"),
     ).where(F.col("athlete_id").isNotNull() & F.col("local_start").isNotNull())
     return typed.groupBy(monday(local_date("local_start")).alias("week_start")).agg(
         F.approx_count_distinct("athlete_id", rsd).cast("double").alias("active_athletes")

@@ -230,3 +230,25 @@ def test_history_replay_grouped_equals_one_merge_per_date_and_resumes(spark):
     assert by_id[11][1] == 1 and by_id[11][2] == days[1]
     assert by_id[11][3] == dt.datetime(2024, 4, 14, 4, 30, 40)
     assert by_id[1010][4] == "seed" and by_id[11][4] != "seed"
+
+
+def test_late_arrivals_count_from_the_first_fetch(spark):
+    day = dt.date(2024, 4, 7)
+    fetched = [(1, 7, 0), (1, 90, 0), (2, 6, 0), (2, 90, 0), (3, 8, 5)]
+    rows = [(activity(i, start="2024-04-01T04:30:00Z", kudos_count=k), day, dt.datetime(2024, 4, 1, 4, 30) + dt.timedelta(d)) for i, d, k in fetched]
+    rows.append((activity(4, start=None), day, run(day)))
+    found = quality.late_arrivals(spark.createDataFrame(rows, LANDING)).collect()
+    assert {(r.id, r.athlete_id, r.delay_days) for r in found} == {(1, 7, 7), (3, 7, 8)}
+
+
+def test_runs_are_audited_against_their_responses(spark):
+    now = dt.datetime(2024, 3, 10, tzinfo=UTC)
+    runs = spark.createDataFrame(
+        [(i, job, 7, load, now.date(), now) for i, job, load in
+         ((1, "activities_raw", "I"), (2, "activities_raw", None), (3, "activities_raw", "F"), (4, "profile_raw", None))],
+        "run_id bigint, job_name string, athlete_id int, load_type string, run_date date, run_time timestamp")
+    bodies = [(1, 200, '[{"id": 1}, 2]'), (1, 200, "[]"), (1, 429, "[1]"), (1, 200, "[1"), (1, 200, "{}"), (2, 200, "[1]"), (9, 200, "[1]")]
+    responses = _responses(spark, [(i, r, 7, 0, 0, None, s, b, now) for i, (r, s, b) in enumerate(bodies)])
+    found = {r.run_id: (r.valid_load_type, r.responses, r.ok_responses, r.error_responses, r.activities_returned)
+             for r in ingest.sync_run_audit(runs, responses).collect()}
+    assert found == {1: (True, 5, 2, 3, 2), 2: (False, 1, 1, 0, 1), 3: (True, 0, 0, 0, 0)}

@@ -42,3 +42,13 @@ def test_newest_version_is_limited_before_the_shuffle(spark, tables):
     df = landing.latest_activity(spark, tables)
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["rejected_payloads", "approx_weekly_active_athletes", "sync_run_audit", "rejected_responses", "landing_quality"])
+def test_each_payload_is_parsed_once(spark, tables, name):
+    assert plan(getattr(landing, name)(spark, tables)).count("parseJson") == 1
+
+
+def test_late_arrivals_are_limited_before_the_shuffle(spark, tables):
+    text = landing.late_arrivals(spark, tables)._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in text and "SortAggregate" not in text
