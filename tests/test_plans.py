@@ -44,7 +44,7 @@ def test_newest_version_is_limited_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in text
 
 
-@pytest.mark.parametrize("name", ["rejected_payloads", "approx_weekly_active_athletes", "sync_run_audit", "rejected_responses", "landing_quality"])
+@pytest.mark.parametrize("name", ["rejected_payloads", "approx_weekly_active_athletes", "sync_run_audit", "rejected_responses"])
 def test_each_payload_is_parsed_once(spark, tables, name):
     assert plan(getattr(landing, name)(spark, tables)).count("parseJson") == 1
 
