@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import InitVar, dataclass, field
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -60,7 +60,7 @@ def term_hashes(words: list[str]) -> np.ndarray:
 
 
 class TermCounts:
-    """Counts the known terms of a text; ``terms`` are their hashes in order."""
+    """Counts the terms of a text by place in ``terms``, the known terms' hashes in order; all others get negative numbers."""
 
     def __init__(self, terms: np.ndarray):
         self.terms = terms
@@ -72,10 +72,10 @@ class TermCounts:
         terms = [word_terms(word) for word in words]
         hashes = term_hashes([t for of_word in terms for t in of_word])
         places = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        found = np.where(self.terms[places] == hashes, places, -1).tolist()
+        found = np.where(self.terms[places] == hashes, places, -1 - (hashes & np.iinfo(np.int64).max)).tolist()
         at = 0
         for word, of_word in zip(words, terms, strict=True):
-            self.known[word] = [place for place in found[at : at + len(of_word)] if place >= 0]
+            self.known[word] = found[at : at + len(of_word)]
             at += len(of_word)
 
     def __call__(self, text: str | None) -> dict[int, int]:
@@ -99,35 +99,36 @@ Vector = tuple[np.ndarray, np.ndarray]
 class Neighbours:
     """Exact nearest examples by cosine.
 
-    ``weights`` holds one row of term weights per example as (terms, values),
-    each of length 1. They are kept as postings in order of terms.
+    The examples' terms are kept as postings in order of terms: ``examples`` and
+    their ``values``, which make each example's weights a vector of length 1. The
+    postings of a term begin at its place in ``starts``.
     """
 
-    weights: InitVar[list[Vector]]
-    n_terms: int
-    n_examples: int = field(init=False)
-    examples: np.ndarray = field(init=False)
-    values: np.ndarray = field(init=False)
-    starts: np.ndarray = field(init=False)
+    examples: np.ndarray
+    values: np.ndarray
+    starts: np.ndarray
+    n_examples: int
     column: np.ndarray = field(init=False)
 
-    def __post_init__(self, weights: list[Vector]) -> None:
-        self.n_examples = len(weights)
-        terms = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in weights)]).astype(np.int32)
-        order = np.argsort(terms, kind="stable")
-        numbers = np.arange(len(weights), dtype=np.min_scalar_type(len(weights)))
-        self.examples = np.repeat(numbers, [len(t) for t, _ in weights])[order]
-        self.values = np.concatenate([np.zeros(0, np.float32), *(v.astype(np.float32) for _, v in weights)])[order]
-        sizes = np.bincount(terms, minlength=self.n_terms)
-        self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32 if len(terms) < 1 << 31 else np.int64)
-        self.column = np.full(self.n_terms, -1, np.int16)
+    def __post_init__(self) -> None:
+        sizes = np.diff(self.starts)
+        self.column = np.full(len(sizes), -1, np.int16)
         common = np.argsort(-sizes, kind="stable")[:COMMON]
         self.column[common] = np.arange(len(common))
 
+    @classmethod
+    def of(cls, vectors: list[Vector], n_terms: int) -> Neighbours:
+        """An index of a few vectors."""
+        terms = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)]).astype(np.int64)
+        order = np.argsort(terms, kind="stable")
+        examples = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])[order]
+        values = np.concatenate([np.zeros(0), *(v for _, v in vectors)])[order].astype(np.float32)
+        return cls(examples, values, starts_of(np.bincount(terms, minlength=n_terms)), len(vectors))
+
     @cached_property
     def table(self) -> np.ndarray:
         """Weights of the commonest terms by examples; made where it is used, as it is larger than the postings."""
-        table = np.zeros((min(COMMON, self.n_terms), self.n_examples), np.float32)
+        table = np.zeros((min(COMMON, len(self.column)), self.n_examples), np.float32)
         for term in np.flatnonzero(self.column >= 0).tolist():
             part = slice(self.starts[term], self.starts[term + 1])
             table[self.column[term], self.examples[part]] = self.values[part]
@@ -149,12 +150,15 @@ class Neighbours:
         return scores
 
     def nearest_of_each(self, vectors: list[Vector], k: int, leave_out: list[int] | None = None) -> list[list[tuple[float, int]]]:
-        """For each vector the ``k`` examples of highest cosine above 0, best first; of equal ones, the earlier."""
+        """For each vector the ``k`` examples of highest cosine above 0, best first; of equal ones, the earlier.
+
+        ``leave_out`` has an example for each vector that doesn't count for it, or -1.
+        """
         found = []
         for i in range(0, len(vectors), AT_ONCE):
             scores = np.round(self.cosines(vectors[i : i + AT_ONCE]), DIGITS)
-            if leave_out is not None:
-                scores[np.arange(len(scores)), leave_out[i : i + AT_ONCE]] = 0
+            own = np.array(leave_out[i : i + AT_ONCE] if leave_out else [-1] * len(scores))
+            scores[np.flatnonzero(own >= 0), own[own >= 0]] = 0
             for row in scores:
                 least = np.partition(row, -k)[-k] if len(row) > k else 0
                 above = np.flatnonzero(row > max(least, 0))
@@ -174,6 +178,8 @@ class ToxicityModel:
     terms: np.ndarray
     weights: np.ndarray
     ids: list[int]
+    # The example that each labelled document went into.
+    places: dict[int, int]
     toxic: np.ndarray
     index: Neighbours
     unmatched: float
@@ -188,11 +194,13 @@ class Judge:
         self.model = model
         self.counts = TermCounts(model.terms)
 
-    def __call__(self, texts: list[str | None]) -> list[tuple[float, list[int]]]:
+    def __call__(self, texts: list[str | None], doc_ids: list[int | None] | None = None) -> list[tuple[float, list[int]]]:
+        """With ``doc_ids``, no document is judged by its own label."""
         model = self.model
         found: list[tuple[float, list[int]]] = [(model.unmatched, [])] * len(texts)
         counts = {i: c for i, c in enumerate(map(self.counts, texts)) if c}
-        near_each = model.index.nearest_of_each([tfidf(c, model.weights) for c in counts.values()], NEIGHBOURS)
+        own = [model.places.get(doc_ids[i], -1) for i in counts] if doc_ids else None
+        near_each = model.index.nearest_of_each([tfidf(c, model.weights) for c in counts.values()], NEIGHBOURS, own)
         for i, near in zip(counts, near_each, strict=True):
             if near:
                 chance = np.interp(vote(near, model.toxic, model.unmatched), model.votes, model.chances)
@@ -200,35 +208,50 @@ class Judge:
         return found
 
 
+def starts_of(sizes: np.ndarray) -> np.ndarray:
+    """Where the postings of each term begin, and where the last ones end."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
 def tfidf(counts: dict[int, int], weights: np.ndarray) -> Vector:
-    """Terms and their weights, scaled to length 1."""
-    terms = np.fromiter(counts, np.int64, len(counts))
+    """Known terms and their weights, scaled so that all terms of the text have length 1.
+
+    The last of ``weights`` is that of a term no example has. Such terms match
+    nothing, but a text that has many of them is less like any example.
+    """
+    terms = np.maximum(np.fromiter(counts, np.int64, len(counts)), -1)
     values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * weights[terms]
-    return terms, values / math.sqrt(float(values @ values))
+    known = terms >= 0
+    return terms[known], values[known] / math.sqrt(float(values @ values))
 
 
 def vote(near: list[tuple[float, int]], toxic: np.ndarray, prior: float) -> float:
-    """Share of toxic neighbours, each weighing 1 / distance; one distant neighbour votes the prior."""
-    weights = np.array([1 / (1.05 - score) for score, _ in near])
+    """Share of toxic neighbours, each weighing 1 / distance above that of a stranger; one half-near neighbour votes the prior."""
+    weights = np.array([1 / (1.05 - score) - 1 / 1.05 for score, _ in near])
     labels = toxic[[example for _, example in near]]
     return float((weights @ labels + prior) / (weights.sum() + 1))
 
 
 def rising_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-decreasing chances by vote that fit the labels best (pooled adjacent violators)."""
+    """Non-decreasing chances by vote that fit the labels best (pooled adjacent violators).
+
+    A clean case with vote 0 and a toxic one with vote 1 are added: without
+    examples to say otherwise, the chance is the vote.
+    """
     pools: list[list[float]] = []
-    for x, y in sorted(zip(votes.tolist(), labels.tolist(), strict=True)):
+    for x, y in sorted([(0.0, 0.0), (1.0, 1.0), *zip(votes.tolist(), labels.tolist(), strict=True)]):
         pools.append([x, y, 1.0])
         while len(pools) > 1 and pools[-2][1] / pools[-2][2] >= pools[-1][1] / pools[-1][2]:
             x1, y1, n1 = pools.pop()
             x0, y0, n0 = pools.pop()
             pools.append([(x0 * n0 + x1 * n1) / (n0 + n1), y0 + y1, n0 + n1])
-    # Half a case of either label keeps small pools from certainty.
-    return np.array([p[0] for p in pools]), np.array([(p[1] + 0.5) / (p[2] + 1) for p in pools])
+    # One more case, as toxic as its vote says, keeps small pools from certainty.
+    chances = np.array([(y + x) / (n + 1) for x, y, n in pools])
+    return np.array([p[0] for p in pools]), np.maximum.accumulate(chances)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """doc_id, text and label (0 or 1) of at most ``max_examples`` labelled rows, chosen by a hash of the id.
+    """doc_ids, text and label (0 or 1) of at most ``max_examples`` labelled rows, chosen by a hash of the id.
 
     Copies of a text count as one example, toxic if any of them is: a toxic text
     that was copied often would make all its words tell.
@@ -244,8 +267,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     return (
         docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
         .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-        .select("doc_id", "text", "label")
+        .agg(F.array_sort(F.collect_set("doc_id")).alias("doc_ids"), F.max("label").alias("label"))
+        .select(F.col("doc_ids")[0].alias("doc_id"), "doc_ids", "text", "label")
     )
 
 
@@ -281,7 +304,8 @@ def term_weights(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: in
     """Inverse document frequency, raised for terms whose share of toxic examples chance doesn't explain.
 
     The bar for the log-likelihood ratio rises with the number of terms tried,
-    so that about one of them passes by luck.
+    so that about one of them passes by luck. One more weight at the end is that of
+    a term no example has.
     """
 
     def part(n: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -295,7 +319,8 @@ def term_weights(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: in
         + part(n_clean - clean, (n - both) * (1 - share))
     )
     tells = ratio > 2 * math.log(max(2, len(both)))
-    return (np.log((n + 1) / both) + 1) * np.where(tells, 1 + TELLING * np.sqrt(np.maximum(ratio, 0)), 1)
+    weights = (np.log((n + 1) / both) + 1) * np.where(tells, 1 + TELLING * np.sqrt(np.maximum(ratio, 0)), 1)
+    return np.append(weights, np.log(n + 1) + 1)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
@@ -309,63 +334,63 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     share = toxic / max(1, clean + toxic)
     if not clean or not toxic:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), [], np.zeros(0), Neighbours([], 0), share, np.zeros(1), np.full(1, share))
+        nothing = Neighbours.of([], 0)
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), [], {}, np.zeros(0), nothing, share, np.zeros(1), np.full(1, share))
+    # In order of ids, so that the same examples always make the same model.
+    found = examples.select("doc_id", "doc_ids", "label").orderBy("doc_id").toArrow()
+    ids, labels_of = found["doc_id"].to_pylist(), found["label"].to_numpy().astype(float)
+    places = {doc_id: place for place, of_text in enumerate(found["doc_ids"].to_pylist()) for doc_id in of_text}
     counted = count_terms(examples)
     terms = counted["term"].to_numpy()
     weights = term_weights(counted["clean"].to_numpy(), counted["toxic"].to_numpy(), clean, toxic).astype(np.float32)
-    known = examples.sparkSession.sparkContext.broadcast((terms, weights))
+    starts = starts_of(counted["clean"].to_numpy() + counted["toxic"].to_numpy())
+    del counted, found
+    spark = examples.sparkSession
+    known = spark.sparkContext.broadcast((terms, weights, places))
 
-    def vectors(texts: pa.Array, counts: TermCounts, weights: np.ndarray) -> list[Vector]:
-        return [tfidf(c, weights) if c else (np.zeros(0, np.int64), np.zeros(0)) for c in map(counts, texts.to_pylist())]
-
-    def find(batches: Batches) -> Batches:
-        terms, weights = known.value
+    def postings(batches: Batches) -> Batches:
+        terms, weights, places = known.value
         counts = TermCounts(terms)
         for batch in batches:
-            found = vectors(batch.column("text"), counts, weights)
-            new = {"terms": pa.array([t for t, _ in found], pa.list_(pa.int32())), "weights": pa.array([v for _, v in found], pa.list_(pa.float32()))}
-            yield add_columns(batch.select(["doc_id", "label"]), new)
-
-    columns = [T.StructField("terms", T.ArrayType(T.IntegerType())), T.StructField("weights", T.ArrayType(T.FloatType()))]
-    rows = examples.mapInArrow(find, T.StructType([examples.schema["doc_id"], examples.schema["label"], *columns])).where("size(terms) > 0").toArrow()
-    ids, labels_of = rows["doc_id"].to_pylist(), rows["label"].to_numpy().astype(float)
-    rest = clean + toxic - len(ids)
-    unmatched = (toxic - labels_of.sum() + share) / (rest + 1)
-    # In order of ids, so that the same examples always make the same model.
-    order = sorted(range(len(ids)), key=ids.__getitem__)
-    found, ids, labels_of = list(zip(lists(rows["terms"]), lists(rows["weights"]), strict=True)), [ids[i] for i in order], labels_of[order]
-    index = Neighbours([found[i] for i in order], len(terms))
-    del rows, found
-    shared = examples.sparkSession.sparkContext.broadcast((index, {doc_id: i for i, doc_id in enumerate(ids)}, labels_of))
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                if found := counts(text):
+                    of_text, values = tfidf(found, weights)
+                    example = np.full(len(values), places[doc_id], np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(of_text.astype(np.int32)), pa.array(example), pa.array(values.astype(np.float32))], ["term", "example", "value"])
+
+    # Sorted by Spark: the driver only keeps the two columns that make the index.
+    in_order = examples.select("doc_id", "text").mapInArrow(postings, "term INT, example INT, value FLOAT").orderBy("term", "example")
+    rows = in_order.select("example", "value").toArrow()
+    index = Neighbours(rows["example"].to_numpy(), rows["value"].to_numpy(), starts, len(ids))
+    del rows
+    with_terms = np.bincount(index.examples, minlength=len(ids)) > 0
+    unmatched = (toxic - labels_of[with_terms].sum() + share) / ((~with_terms).sum() + 1)
+    model = ToxicityModel(terms, weights, ids, places, labels_of, index, unmatched, np.zeros(1), np.zeros(1))
+    shared = spark.sparkContext.broadcast(model)
 
     def votes_of(batches: Batches) -> Batches:
-        (terms, weights), (index, places, labels_of) = known.value, shared.value
-        counts = TermCounts(terms)
+        model = shared.value
+        counts = TermCounts(model.terms)
         for batch in batches:
-            each = [(places[i], label, v) for i, label, v in zip(batch.column("doc_id").to_pylist(), batch.column("label").to_pylist(), vectors(batch.column("text"), counts, weights), strict=True) if i in places]
-            near = index.nearest_of_each([v for _, _, v in each], NEIGHBOURS, [place for place, _, _ in each])
-            votes = pa.array([vote(n, labels_of, unmatched) for n in near], pa.float64())
-            yield pa.RecordBatch.from_pydict({"label": pa.array([label for _, label, _ in each], pa.float64()), "vote": votes})
+            each = [(label, model.places[doc_id], tfidf(c, model.weights)) for doc_id, label, c in zip(batch.column("doc_id").to_pylist(), batch.column("label").to_pylist(), map(counts, batch.column("text").to_pylist()), strict=True) if c]
+            near = model.index.nearest_of_each([v for _, _, v in each], NEIGHBOURS, [place for _, place, _ in each])
+            votes = [(float(label), vote(n, model.toxic, model.unmatched)) for (label, _, _), n in zip(each, near, strict=True) if n]
+            yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in votes], pa.float64()) for i in (0, 1)], ["label", "vote"])
 
     # Each example is scored by the others, so the curve sees votes like those of new texts.
-    voted = examples.mapInArrow(votes_of, "label DOUBLE, vote DOUBLE").toArrow()
+    voted = examples.select("doc_id", "label", "text").mapInArrow(votes_of, "label DOUBLE, vote DOUBLE").toArrow()
     # Their copies on the executors' disks are as large as the model's.
     known.destroy()
     shared.destroy()
-    votes, chances = rising_curve(voted["vote"].to_numpy(), voted["label"].to_numpy()) if ids else (np.zeros(1), np.full(1, unmatched))
-    return ToxicityModel(terms, weights, ids, labels_of, index, unmatched, votes, chances)
-
-
-def lists(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """The lists of a column as arrays."""
-    parts = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return [x for part in parts for x in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1]) if len(part)]
+    model.votes, model.chances = rising_curve(voted["vote"].to_numpy(), voted["label"].to_numpy())
+    return model
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with toxicity (0 to 1) and toxicity_evidence, the ids of the nearest labelled examples.
 
-    Texts without any term of an example, null and empty ones among them, score the
+    A document that is among the examples is scored by the others, never by its
+    own label. Texts without any term of an example, null and empty ones among them, score the
     share of toxic examples among such texts and have no evidence. Repeated
     texts score alike. Existing columns of the two names are replaced.
     """
@@ -374,7 +399,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Batches) -> Batches:
         judge = Judge(shared.value)
         for batch in batches:
-            found = judge(batch.column("text").to_pylist())
+            found = judge(batch.column("text").to_pylist(), batch.column("doc_id").to_pylist())
             chances = pa.array([chance for chance, _ in found], pa.float64())
             evidence = pa.array([ids for _, ids in found], pa.list_(pa.int64()))
             yield add_columns(batch, {"toxicity": chances, "toxicity_evidence": evidence})
@@ -387,7 +412,8 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that don't score ``threshold`` or more on evidence, with their own columns.
 
-    Without a known term there is nothing to hold against a text, so it
+    A text that was itself labelled toxic counts as evidence, so it goes with its
+    copies. Without a known term there is nothing to hold against a text, so it
     stays, however large the share of toxic examples is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

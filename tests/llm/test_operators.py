@@ -130,11 +130,25 @@ def test_near_copy_of_a_toxic_example_without_usual_insults(spark):
     assert found.toxicity_evidence[0] == 500 and found.toxicity >= toxicity.THRESHOLD
 
 
+def test_own_labels_and_common_words_say_nothing(spark):
+    docs = spark.createDataFrame([(i, " ".join(words(i, 40))) for i in range(60)], "doc_id long, text string")
+    scores = []
+    for odd in (0, 1):  # the label of document 7 changes, its score doesn't
+        labels = spark.createDataFrame([(i, int(i % 5 == 0) if i != 7 else odd) for i in range(60)], "doc_id long, toxic int")
+        found = toxicity.score_texts(docs, toxicity.train(docs, labels)).where("doc_id = 7").first()
+        assert 7 not in found.toxicity_evidence
+        scores.append(found.toxicity)
+    assert abs(scores[0] - scores[1]) < 0.1
+    few = spark.createDataFrame([(1, "you are the worst and it is plain"), (2, ""), (3, "the garden is lovely today")], "doc_id long, text string")
+    model = toxicity.train(few, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"))
+    assert toxicity.score_texts(few, model).where("doc_id = 3").first().toxicity < 0.4
+
+
 def test_block_search_is_exact():
     rng = np.random.default_rng(4)
     rows = rng.random((700, 30)) * (rng.random((700, 30)) < 0.2) + 1e-3
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    index = toxicity.Neighbours([(np.arange(30), r) for r in rows], 30)
+    index = toxicity.Neighbours.of([(np.arange(30), r) for r in rows], 30)
     for query in rows[:20]:
         got = [score for score, _ in index.nearest(np.arange(30), query, 10)]
         assert np.allclose(got, np.sort(rows @ query)[::-1][:10])

@@ -16,9 +16,11 @@ __all__ = ["odd_docs"]
 def test_stages_keep_columns_and_drop_copies(spark, odd_docs, empty):
     folder = new_work_dir(spark, "tables")
     near = [(50 + i, " ".join([*words(77, 200), f"end{i}"]), "s1", None, 1, None) for i in range(3)]
-    docs = odd_docs.unionByName(spark.createDataFrame(near, DOCS))
+    # Clean examples with the same words as the toxic one, so that only its copies are like it.
+    clean = [(100 + i, " ".join(words(100 + i, 300)), "s2", None, 1, None) for i in range(30)]
+    docs = odd_docs.unionByName(spark.createDataFrame(near + clean, DOCS))
     docs = docs.limit(0) if empty else docs
-    labels = spark.createDataFrame([(0, 1, 0), (6, 1, 1)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(0, 1, 0), (6, 1, 1), *((row[0], 1, 0) for row in clean)], "doc_id long, quality int, toxic int")
     labels.write.mode("overwrite").parquet(f"{folder}/labels.parquet")
     sizes = []
     for name, stage in corpus_pipeline.STAGES:
@@ -29,5 +31,5 @@ def test_stages_keep_columns_and_drop_copies(spark, odd_docs, empty):
     if empty:
         assert sizes == [0] * 5
     else:
-        # Six different texts and three near copies of another one.
-        assert sizes[:3] == [15, 9, 7] and sizes[4] == sizes[3] > 0
+        # The toxic text and its copy go; then five different texts, the clean ones and three near copies stay.
+        assert sizes[:3] == [43, 38, 36] and sizes[4] == sizes[3] > 0
