@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -117,13 +118,18 @@ class Neighbours:
         self.column[common] = np.arange(len(common))
 
     @classmethod
-    def of(cls, vectors: list[Vector], n_terms: int) -> Neighbours:
-        """An index of a few vectors."""
-        terms = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)]).astype(np.int64)
-        order = np.argsort(terms, kind="stable")
-        examples = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])[order]
-        values = np.concatenate([np.zeros(0), *(v for _, v in vectors)])[order].astype(np.float32)
-        return cls(examples, values, starts_of(np.bincount(terms, minlength=n_terms)), len(vectors))
+    def of(cls, vectors: Iterable[Vector], sizes: np.ndarray, n_examples: int) -> Neighbours:
+        """An index of ``vectors``, where ``sizes`` says how many of them have each term.
+
+        Each posting goes straight to its place, so nothing is sorted or held twice.
+        """
+        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        examples, values = np.zeros(starts[-1], np.min_scalar_type(n_examples)), np.zeros(starts[-1], np.float32)
+        free = starts[:-1].copy()
+        for example, (terms, weights) in enumerate(vectors):
+            examples[free[terms]], values[free[terms]] = example, weights
+            free[terms] += 1
+        return cls(examples, values, starts, n_examples)
 
     @cached_property
     def table(self) -> np.ndarray:
@@ -208,11 +214,6 @@ class Judge:
         return found
 
 
-def starts_of(sizes: np.ndarray) -> np.ndarray:
-    """Where the postings of each term begin, and where the last ones end."""
-    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-
-
 def tfidf(counts: dict[int, int], weights: np.ndarray) -> Vector:
     """Known terms and their weights, scaled so that all terms of the text have length 1.
 
@@ -334,7 +335,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     share = toxic / max(1, clean + toxic)
     if not clean or not toxic:
-        nothing = Neighbours.of([], 0)
+        nothing = Neighbours.of([], np.zeros(0, int), 0)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), [], {}, np.zeros(0), nothing, share, np.zeros(1), np.full(1, share))
     # In order of ids, so that the same examples always make the same model.
     found = examples.select("doc_id", "doc_ids", "label").orderBy("doc_id").toArrow()
@@ -343,26 +344,25 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     counted = count_terms(examples)
     terms = counted["term"].to_numpy()
     weights = term_weights(counted["clean"].to_numpy(), counted["toxic"].to_numpy(), clean, toxic).astype(np.float32)
-    starts = starts_of(counted["clean"].to_numpy() + counted["toxic"].to_numpy())
+    sizes = counted["clean"].to_numpy() + counted["toxic"].to_numpy()
     del counted, found
     spark = examples.sparkSession
     known = spark.sparkContext.broadcast((terms, weights, places))
 
-    def postings(batches: Batches) -> Batches:
+    def find(batches: Batches) -> Batches:
         terms, weights, places = known.value
         counts = TermCounts(terms)
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                if found := counts(text):
-                    of_text, values = tfidf(found, weights)
-                    example = np.full(len(values), places[doc_id], np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(of_text.astype(np.int32)), pa.array(example), pa.array(values.astype(np.float32))], ["term", "example", "value"])
-
-    # Sorted by Spark: the driver only keeps the two columns that make the index.
-    in_order = examples.select("doc_id", "text").mapInArrow(postings, "term INT, example INT, value FLOAT").orderBy("term", "example")
-    rows = in_order.select("example", "value").toArrow()
-    index = Neighbours(rows["example"].to_numpy(), rows["value"].to_numpy(), starts, len(ids))
-    del rows
+            found = [tfidf(c, weights) if c else (np.zeros(0), np.zeros(0)) for c in map(counts, batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([places[i] for i in batch.column("doc_id").to_pylist()], pa.int64()),
+                pa.array([t for t, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32())),
+            ], ["place", "terms", "weights"])
+
+    rows = examples.select("doc_id", "text").mapInArrow(find, "place LONG, terms ARRAY<INT>, weights ARRAY<FLOAT>").toArrow()
+    vectors = list(zip(lists(rows["terms"]), lists(rows["weights"]), strict=True))
+    index = Neighbours.of((vectors[i] for i in np.argsort(rows["place"].to_numpy())), sizes, len(ids))
+    del rows, vectors
     with_terms = np.bincount(index.examples, minlength=len(ids)) > 0
     unmatched = (toxic - labels_of[with_terms].sum() + share) / ((~with_terms).sum() + 1)
     model = ToxicityModel(terms, weights, ids, places, labels_of, index, unmatched, np.zeros(1), np.zeros(1))
@@ -386,6 +386,11 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     return model
 
 
+def lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column as arrays, without copies."""
+    return [x for part in column.chunks for x in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1]) if len(part)]
+
+
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with toxicity (0 to 1) and toxicity_evidence, the ids of the nearest labelled examples.
 

@@ -148,7 +148,7 @@ def test_block_search_is_exact():
     rng = np.random.default_rng(4)
     rows = rng.random((700, 30)) * (rng.random((700, 30)) < 0.2) + 1e-3
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    index = toxicity.Neighbours.of([(np.arange(30), r) for r in rows], 30)
+    index = toxicity.Neighbours.of([(np.arange(30), r) for r in rows], np.full(30, len(rows)), len(rows))
     for query in rows[:20]:
         got = [score for score, _ in index.nearest(np.arange(30), query, 10)]
         assert np.allclose(got, np.sort(rows @ query)[::-1][:10])
