@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pacepark.llm.common import written
 
 # Nodes that one window spans; a multiple of three.
-BLOCK = 3**9
+BLOCK = 3**6
 PROOF = "ARRAY<STRUCT<left: STRING, right: STRING>>"
 
 
