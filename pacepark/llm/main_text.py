@@ -11,7 +11,9 @@ of sources and stay.
 Elements that never hold article text (menus, scripts and the like) are left
 out before densities are taken. So are forms, and boxes that their class, id or
 role calls adverts, notices, sidebars or reader comments, unless they turn out
-to be wrapped around the article.
+to be wrapped around the article. An id may also be the slug of a section's
+heading ("discussion", "search-algorithms"); such a box stays if it reads like a
+section. Headings and words within a line are never judged by their names.
 """
 
 from __future__ import annotations
@@ -41,6 +43,10 @@ BLOCK = frozenset(
 ARTICLE = frozenset(["article", "main"])
 BOXES = frozenset("div section ul ol dl table blockquote figure details".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+OWN_LISTS = frozenset("ul ol dl section".split())
+PROSE = HEADINGS | {"p"}
+# Only these can be left out for their names.
+NAMED = BOXES | frozenset("article main header form fieldset center li tr td p".split())
 
 # An element of the left kind ends when one of the right kind begins beside it.
 ENDED_BY = {
@@ -66,14 +72,27 @@ _ASIDE = (
 )
 ASIDE_NAME = re.compile(rf"{_ASIDE}(?:[_-].*)?|(?!(?:with|has|no|is|without)[_-]).*[_-]{_ASIDE}", re.IGNORECASE | re.DOTALL)
 
+# Ids that say where a box stands on the page, and nothing else: no slug of a heading.
+_PLACE = (
+    r"(?:ads?|advert|adsense|banner|sponsors?|promo|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|nav|navigation|navbar|menu"
+    r"|breadcrumbs?|side-?bar|widgets?|footer|masthead|toolbar|pagination|pager|comments?|disqus|subscribe|newsletter|login|signup|dialog)"
+)
+_LAYOUT = (
+    r"(?:site|page|global|main|top|bottom|left|right|header|primary|secondary|mobile|user|reader|google|post|article|thread"
+    r"|list|box|bar|area|block|wrap|wrapper|container|inner|outer|section|content|form|slot|unit|law|info|\d+)"
+)
+PLACE_ID = re.compile(rf"(?:{_LAYOUT}[_-]?)*{_PLACE}(?:[_-]?(?:{_PLACE}|{_LAYOUT}))*", re.IGNORECASE)
+PAGE_HEADER = re.compile(r"(?!(?:article|post|entry|story|content|section)[_-]?header).*(?:header|banner).*", re.IGNORECASE | re.DOTALL)
+COMMENT = re.compile(r"(?:user-?|reader-?)?(?:comment|reply)(?:-(?:body|content|item|entry|\d+))?", re.IGNORECASE)
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)",
     re.DOTALL,
 )
 _COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond|discussion", re.IGNORECASE)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"']+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
@@ -85,6 +104,7 @@ class Node:
     parent: Node | None = None
     parts: list[Node | str] = field(default_factory=list)
     beside: bool = False
+    doubtful: bool = False
     comments: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -106,18 +126,43 @@ def within(node: Node | None, tags: frozenset[str] | set[str]) -> Node | None:
     return node
 
 
-def names_of(attributes: str) -> list[str]:
-    """Class, id and role names of an element."""
-    return " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
-
-
-def beside_article(at: Node, tag: str, names: list[str]) -> bool:
-    """Whether an element that begins at ``at`` looks as if it held something other than article text."""
-    if tag == "form" or any(ASIDE_NAME.fullmatch(name) for name in names):
-        return True
+def attributes_of(written: str) -> dict[str, str]:
+    """Attributes of a tag by name in lower case; of repeated ones, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element is not shown to readers."""
+    return (
+        attributes.get("hidden", "until-found").lower() != "until-found"
+        or attributes.get("aria-hidden", "").lower() == "true"
+        or _NOT_SHOWN.search(attributes.get("style", "")) is not None
+    )
+
+
+def element(tag: str, at: Node, attributes: dict[str, str]) -> Node:
+    """A new element in ``at``, marked if it looks as if it held something other than article text."""
+    node = Node(tag, at)
+    if tag == "form":
+        node.beside = True
+    if tag not in NAMED:
+        return node
+    roles = f"{attributes.get('class', '')} {attributes.get('role', '')}".split()
+    ids = attributes.get("id", "").split()
+    node.comments = any(map(_COMMENTS.search, roles + ids))
+    if tag in ARTICLE:
+        # Themes list an article's features among its classes; only a comment's own names count.
+        node.beside = any(map(COMMENT.fullmatch, roles + ids))
+        return node
+    node.beside |= any(map(ASIDE_NAME.fullmatch, roles)) or (tag != "p" and any(map(PLACE_ID.fullmatch, ids)))
     # An article may have a header of its own, with its title.
-    header = tag == "header" or any(re.search("header|banner", name, re.IGNORECASE) for name in names)
-    return header and tag not in ARTICLE and not within(at, ARTICLE)
+    if tag == "header" or any(map(PAGE_HEADER.fullmatch, roles + ids)):
+        node.beside |= not within(at, ARTICLE)
+    node.doubtful = not node.beside and tag != "p" and any(map(ASIDE_NAME.fullmatch, ids))
+    return node
 
 
 def without_boxes_beside(nodes: list[Node]) -> list[Node]:
@@ -126,14 +171,25 @@ def without_boxes_beside(nodes: list[Node]) -> list[Node]:
     A box stays, as a plain container, if it holds the page's longest article or main
     element. Where no such element stands outside it, it also stays if it holds most
     of the page's text outside links. Reader comments may be longer than the
-    article, so theirs must hold the title or all text, too.
+    article, so theirs must hold the title or all text, too. A box with a doubtful
+    id stays if it has headings or paragraphs, no reader comments, and most of its text
+    outside links.
     """
-    if not any(node.beside for node in nodes):
+    if not any(node.beside or node.doubtful for node in nodes):
         return nodes
-    plain = {}
+    plain, full = {}, {}
+    prose, talk = set(), set()
     for node in reversed(nodes):
+        children = node.children()
         own = sum(len(_SPACE.sub(" ", part).strip()) for part in node.parts if isinstance(part, str))
-        plain[node] = 0 if node.tag == "a" else own + sum(plain[child] for child in node.children())
+        plain[node] = 0 if node.tag == "a" else own + sum(plain[child] for child in children)
+        full[node] = own + sum(full[child] for child in children)
+        if node.tag in PROSE or not prose.isdisjoint(children):
+            prose.add(node)
+        if (node.beside and node.comments) or not talk.isdisjoint(children):
+            talk.add(node)
+        if node.doubtful:
+            node.beside = node not in prose or node in talk or plain[node] < full[node] / 2
     everything = plain[nodes[0]]
     marked = max((node for node in nodes if node.tag in ARTICLE and not node.beside and plain[node]), key=plain.get, default=None)
     around, titled = set(), set()
@@ -146,7 +202,7 @@ def without_boxes_beside(nodes: list[Node]) -> list[Node]:
     for node in nodes[1:]:
         most = plain[node] > everything / 2 and (not node.comments or node in titled or plain[node] == everything)
         most = most and (not marked or within(node, ARTICLE) is not None)
-        if node.parent in kept and (not node.beside or node.tag in ARTICLE or node in around or most):
+        if node.parent in kept and (not node.beside or node in around or most):
             kept.add(node)
     for node in kept:
         node.parts = [part for part in node.parts if isinstance(part, str) or part in kept]
@@ -204,11 +260,11 @@ def parse(page: str) -> list[Node]:
                 while at is not above.parent:
                     opened[at.tag] -= 1
                     at = at.parent
-            if tag in LEFT_OUT or _HIDDEN.search(attributes):
+            named = attributes_of(attributes) if attributes else {}
+            if tag in LEFT_OUT or hidden(named):
                 skipped = [tag]
             else:
-                names = names_of(attributes)
-                node = Node(tag, at, beside=beside_article(at, tag, names), comments=any(map(_COMMENTS.search, names)))
+                node = element(tag, at, named)
                 at.parts.append(node)
                 nodes.append(node)
                 opened[tag] += 1
@@ -216,8 +272,8 @@ def parse(page: str) -> list[Node]:
     return without_boxes_beside(nodes)
 
 
-def article(nodes: list[Node]) -> tuple[Node, float]:
-    """The subtree with the article, and the threshold of density."""
+def article(nodes: list[Node]) -> tuple[Node, set[Node]]:
+    """The subtree with the article, and the boxes in it that are menus of links."""
     for node in reversed(nodes):
         texts = sum(len(_SPACE.sub(" ", part).strip()) for part in node.parts if isinstance(part, str))
         node.chars += texts
@@ -232,20 +288,47 @@ def article(nodes: list[Node]) -> tuple[Node, float]:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
-    marked = within(heart, ARTICLE)
-    if marked:
-        return marked, threshold
-    # The widest part of the path that has a title or more dense text beside the heart.
-    chosen = heart
-    for inner, outer in zip(path, path[1:], strict=False):
-        beside = [child for child in outer.children() if child is not inner]
-        if any(child.chars and (child.tag in HEADINGS or child.density >= threshold) for child in beside):
-            chosen = outer
-    return chosen, threshold
-
-
-def blocks(top: Node, threshold: float) -> list[str]:
-    """Texts of the blocks of a subtree in page order, white space folded."""
+    chosen = within(heart, ARTICLE)
+    if chosen:
+        # The title may stand above the article element, in the main element around it.
+        main = within(chosen.parent, {"main"})
+        if not main or sum(node.tag == "article" and within(node.parent, ARTICLE) is main for node in nodes) != 1:
+            return chosen, set()
+        own, chosen = {chosen}, main
+    else:
+        # The widest part of the path that has a title or more dense text beside the heart.
+        chosen, titled = heart, set()
+        for node in nodes:
+            at = node if node.tag == "h1" else None
+            while at and at not in titled:
+                titled.add(at)
+                at = at.parent
+        for inner, outer in zip(path, path[1:], strict=False):
+            beside = [child for child in outer.children() if child is not inner]
+            title = inner not in titled and not titled.isdisjoint(beside)
+            if title or any(child.chars and (child.tag in HEADINGS or child.density >= threshold) for child in beside):
+                chosen = outer
+        # Lists of links that follow a paragraph beside them are the article's own, such as its sources.
+        own = set()
+        for node in path:
+            begun = False
+            for child in node.children():
+                if begun and child.tag in OWN_LISTS:
+                    own.add(child)
+                begun = begun or (child.tag == "p" and child.chars > 2 * child.link_chars)
+    menus = {node for node in nodes if node.tag in BOXES and node.link_chars > node.chars / 2 and node.density < threshold and node is not chosen}
+    return chosen, {node for node in menus if not inside(node, own)}
+
+
+def inside(node: Node | None, boxes: set[Node]) -> bool:
+    """Whether a node is one of ``boxes`` or in one."""
+    while node is not None and node not in boxes:
+        node = node.parent
+    return node is not None
+
+
+def blocks(top: Node, menus: set[Node]) -> list[str]:
+    """Texts of the blocks of a subtree without ``menus`` in page order, white space folded."""
     found, now = [], []
     stack: list[Node | str | None] = [top]
     while stack:
@@ -256,12 +339,10 @@ def blocks(top: Node, threshold: float) -> list[str]:
         if part is None or part.tag in BLOCK or part.tag == "hr":
             found.append(_SPACE.sub(" ", "".join(now)).strip())
             now = []
-        if part is not None:
-            of_links = part.tag in BOXES and part.link_chars > part.chars / 2 and part.density < threshold and not within(part, ARTICLE)
-            if part is top or not of_links:
-                if part.tag in BLOCK:
-                    stack.append(None)
-                stack.extend(reversed(part.parts))
+        if part is not None and part not in menus:
+            if part.tag in BLOCK:
+                stack.append(None)
+            stack.extend(reversed(part.parts))
     found.append(_SPACE.sub(" ", "".join(now)).strip())
     return [text for text in found if text]
 

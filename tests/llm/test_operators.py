@@ -208,6 +208,14 @@ def test_nearest_vectors_recall(spark):
         ("<div class=sidebar-right><main><p>Short.</main></div><div id=comments><p>A much longer comment.</div>", "Short."),
         ("<div><h1>T</h1><p>Short text.</div><div id=comments><p>A comment that is longer than the text.</div>", "T\n\nShort text."),
         ("<article><p>A long text.<nav><a>Menu</a></nav><ul class=menu><li><a>Home</a></ul><ul><li><a>Source 1</a><li><a>Source 2</a></ul></article>", "A long text.\n\nSource 1\n\nSource 2"),
+        ("<article><h1>T</h1><section id=discussion><h2 id=discussion-2>Discussion</h2><p>We saw it.</section></article>", "T\n\nDiscussion\n\nWe saw it."),
+        ("<article><h2 id='search-algorithms'>Search</h2><p>Our <span class=share>market share</span> grew.</article>", "Search\n\nOur market share grew."),
+        ("<article><p title='The hidden cost of it'>Costs.<p hidden>no<p style='display: none'>no</article>", "Costs."),
+        ("<main><h1>Title</h1><p>By A.</p><article><p>A long text.<p>More text.</article><ul><li><a>Next story</a></ul></main>", "Title\n\nBy A.\n\nA long text.\n\nMore text."),
+        ("<div><h1>T</h1><p>A long text.<div id=related-work><h2>Related work</h2><p>Others did it, too.</div><h2>Sources</h2><ul><li><a>One</a><li><a>Two</a></ul></div>", "T\n\nA long text.\n\nRelated work\n\nOthers did it, too.\n\nSources\n\nOne\n\nTwo"),
+        ("<article class='post comments-open'><p>A text.<section id=discussion><h2>Discussion</h2><div class=comment><p>Nice.</div></section><div id=related><h3>More</h3><a>Other story</a></div></article>", "A text."),
+        ("<main><article><p>A text.</article><article class=comment><p>A longer comment on it.</article></main>", "A text."),
+        ("<div class=article-header><h1>T</h1></div><div class=body><p>A text.<p>More text.<p class=ad>Buy!</div><div id=site-footer><p>Imprint</div>", "T\n\nA text.\n\nMore text."),
         ("<main><script>var a='</p>';</script><style>p{}</style><p>x</main><aside>y</aside>", "x"),
     ],
 )
@@ -215,6 +223,14 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+def test_main_text_of_odd_rows(spark):
+    page = "<article><p>A text.</article>"
+    pages = spark.createDataFrame([(1, None, "own"), (2, page, "own"), (2, page, "own"), (3, "<p>" + "word " * 200_000, "own")], "page_id int, html string, text string")
+    found = main_text.extract_text(pages).orderBy("page_id").collect()
+    assert [r.text for r in found] == ["", "A text.", "A text.", ("word " * 200_000).strip()]
+    assert main_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_forward_equals_sum_over_all_paths():
     rng = np.random.default_rng(6)
     k = hidden_markov.STATES
