@@ -3,9 +3,14 @@
 A text is compared with labelled examples by the cosine of TF-IDF vectors over
 all their terms: words and word beginnings (insults take endings). Terms that
 tell toxic examples from others weigh more, the surer the more; the rest still
-count, so a near copy of an example is found whatever its words are. Neighbours
-are exact: every text is compared with every example, through a table for the
-commonest terms and postings for all others. The neighbours vote by nearness, and a rising curve
+count, so a near copy of an example is found whatever its words are.
+
+Neighbours are exact. The inverted index lies in blocks of similar examples and
+knows each term's largest weight in each block. These maxima bound the cosine that
+a text can reach in a block, so a text is compared with the most promising blocks
+first, and with no block that can't hold one of its nearest examples.
+
+The neighbours vote by nearness, and a rising curve
 fitted to the examples' own votes turns the vote into a probability. The ids of
 the nearest examples come along as evidence.
 
@@ -19,8 +24,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +39,16 @@ from pacepark.sources.tables import read_table
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
-# Terms in the table, and texts compared at once.
+# Examples in a block, and groups of similar examples that blocks are cut from.
+BLOCK = 128
+GROUPS = 64
+# How many of the most promising blocks are read to see what the others must reach.
+FIRST = 4
+# Terms whose weights are kept in a table, and the most examples of a term that is compared without looking at blocks.
 COMMON = 2_048
-AT_ONCE = 128
+FEW = 32
+# Texts compared at once.
+AT_ONCE = 256
 BEGINNINGS = range(3, 8)
 THRESHOLD = 0.3
 # How much more a term weighs for each standard deviation by which it tells toxic examples.
@@ -46,6 +59,10 @@ DIGITS = 6
 _WORD = re.compile(r"\w+")
 
 
+# Terms by number in ascending order, and a value for each.
+Vector = tuple[np.ndarray, np.ndarray]
+
+
 def word_terms(word: str) -> list[str]:
     """A word itself, marked by a final space, and its beginnings."""
     return [word + " ", *(word[:k] for k in BEGINNINGS if len(word) > k)]
@@ -79,43 +96,34 @@ class TermCounts:
             self.known[word] = found[at : at + len(of_word)]
             at += len(of_word)
 
-    def __call__(self, text: str | None) -> dict[int, int]:
-        found: dict[int, int] = {}
+    def __call__(self, text: str | None) -> Vector:
+        """The text's terms and how often each occurs."""
         words = count_words(text)
         if not words or not len(self.terms):
-            return found
+            return np.zeros(0, np.int64), np.zeros(0)
         new = [word for word in words if word not in self.known]
         if new:
             self.learn(new if len(self.known) <= 200_000 else list(words))
-        for word, n in words.items():
-            for term in self.known[word]:
-                found[term] = found.get(term, 0) + n
-        return found
-
-
-Vector = tuple[np.ndarray, np.ndarray]
+        of_words = [self.known[word] for word in words]
+        found, place = np.unique(np.fromiter(chain.from_iterable(of_words), np.int64), return_inverse=True)
+        times = np.repeat(np.fromiter(words.values(), float, len(words)), np.fromiter(map(len, of_words), np.int64, len(words)))
+        return found, np.bincount(place, times)
 
 
 @dataclass
 class Neighbours:
-    """Exact nearest examples by cosine.
+    """Exact nearest examples by cosine, from a block-max inverted index.
 
-    The examples' terms are kept as postings in order of terms: ``examples`` and
-    their ``values``, which make each example's weights a vector of length 1. The
-    postings of a term begin at its place in ``starts``.
+    The examples' terms are kept as postings in order of terms, then examples:
+    ``examples`` and their ``values``, which make each example's weights a vector
+    of length 1. The postings of a term begin at its place in ``starts``. Every
+    ``BLOCK`` examples in a row are a block.
     """
 
     examples: np.ndarray
     values: np.ndarray
     starts: np.ndarray
     n_examples: int
-    column: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        sizes = np.diff(self.starts)
-        self.column = np.full(len(sizes), -1, np.int16)
-        common = np.argsort(-sizes, kind="stable")[:COMMON]
-        self.column[common] = np.arange(len(common))
 
     @classmethod
     def of(cls, vectors: Iterable[Vector], sizes: np.ndarray, n_examples: int) -> Neighbours:
@@ -131,29 +139,99 @@ class Neighbours:
             free[terms] += 1
         return cls(examples, values, starts, n_examples)
 
+    @property
+    def n_blocks(self) -> int:
+        return -(-self.n_examples // BLOCK)
+
+    # What follows is made where it is used, as it is larger than the postings.
+
+    @cached_property
+    def column(self) -> np.ndarray:
+        """Place of each of the commonest terms in the table; -1 for others."""
+        sizes = np.diff(self.starts)
+        column = np.full(len(sizes), -1, np.int16)
+        common = np.argsort(-sizes, kind="stable")[:COMMON]
+        column[common] = np.arange(len(common))
+        return column
+
     @cached_property
     def table(self) -> np.ndarray:
-        """Weights of the commonest terms by examples; made where it is used, as it is larger than the postings."""
-        table = np.zeros((min(COMMON, len(self.column)), self.n_examples), np.float32)
+        """Weights by block, commonest term and example in the block."""
+        table = np.zeros((self.n_blocks, min(COMMON, len(self.column)), BLOCK), np.float32)
         for term in np.flatnonzero(self.column >= 0).tolist():
             part = slice(self.starts[term], self.starts[term + 1])
-            table[self.column[term], self.examples[part]] = self.values[part]
+            table[self.examples[part] // BLOCK, self.column[term], self.examples[part] % BLOCK] = self.values[part]
         return table
 
-    def cosines(self, vectors: list[Vector]) -> np.ndarray:
-        """Cosines of vectors and all examples."""
-        common = np.zeros((len(vectors), len(self.table)), np.float32)
-        for row, (terms, values) in zip(common, vectors, strict=True):
-            columns = self.column[terms]
-            row[columns[columns >= 0]] = values[columns >= 0]
-        scores = common @ self.table
-        for row, (terms, values) in zip(scores, vectors, strict=True):
-            rare = self.column[terms] < 0
-            starts = self.starts[terms[rare]].astype(np.int64)
-            sizes = self.starts[terms[rare] + 1] - starts
-            at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-            row += np.bincount(self.examples[at], self.values[at] * np.repeat(values[rare], sizes), self.n_examples)
-        return scores
+    @cached_property
+    def blocked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For terms of more than ``FEW`` examples: their row (-1 for others), and by row the largest weight in each block and where the block's postings begin."""
+        terms = np.flatnonzero(np.diff(self.starts) > FEW)
+        row = np.full(len(self.starts) - 1, -1, np.int32)
+        row[terms] = np.arange(len(terms))
+        largest = np.zeros((len(terms), self.n_blocks), np.float32)
+        begins = np.zeros((len(terms), self.n_blocks + 1), np.min_scalar_type(self.n_examples))
+        edges = np.arange(BLOCK, self.n_examples, BLOCK).astype(self.examples.dtype)
+        for i, term in enumerate(terms.tolist()):
+            part = slice(self.starts[term], self.starts[term + 1])
+            begins[i, 1:-1] = np.searchsorted(self.examples[part], edges)
+            begins[i, -1] = part.stop - part.start
+            full = np.flatnonzero(begins[i, 1:] > begins[i, :-1])
+            largest[i, full] = np.maximum.reduceat(self.values[part], begins[i, full].astype(np.int64))
+        return row, largest, begins
+
+    def gathered(self, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Sum by example of runs of postings, each times its weight."""
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.examples[at], self.values[at] * np.repeat(weights, sizes), self.n_blocks * BLOCK)
+
+    def compare(self, vectors: list[Vector], k: int, own: np.ndarray) -> np.ndarray:
+        """Cosines of vectors and examples, right for all that are among a vector's ``k`` highest; no other is higher.
+
+        A vector's example in ``own`` (-1 for none) has cosine 0.
+        """
+        row, largest, begins = self.blocked
+        scores = np.zeros((len(vectors), self.n_blocks, BLOCK), np.float32)
+        common = np.zeros((len(vectors), self.table.shape[1]), np.float32)
+        bounds = np.zeros((len(vectors), self.n_blocks), np.float32)
+        others = []
+        for i, (terms, values) in enumerate(vectors):
+            rows, columns = row[terms], self.column[terms]
+            common[i, columns[columns >= 0]] = values[columns >= 0]
+            few = (rows < 0) & (columns < 0)
+            starts = self.starts[terms[few]]
+            scores[i] = self.gathered(starts, self.starts[terms[few] + 1] - starts, values[few]).reshape(-1, BLOCK)
+            bounds[i] = scores[i].max(axis=1) + values[rows >= 0].astype(np.float32) @ largest[rows[rows >= 0]]
+            # Common terms of a small index may have no row.
+            short = (rows < 0) & (columns >= 0)
+            bounds[i] += values[short].sum()
+            rest = (rows >= 0) & (columns < 0)
+            others.append((self.starts[terms[rest]], rows[rest], values[rest]))
+        # Sums in another order differ in their last digits.
+        bounds += 2 * 10.0**-DIGITS
+        read = np.zeros(bounds.shape, bool)
+        least = np.zeros(len(vectors), np.float32)
+        for most in (FIRST, self.n_blocks):
+            chosen = ~read & (bounds >= least[:, None])
+            if most < self.n_blocks:
+                chosen &= bounds >= np.partition(bounds, -most, axis=1)[:, [-most]]
+            for block in np.flatnonzero(chosen.any(axis=0)).tolist():
+                rows = np.flatnonzero(chosen[:, block])
+                scores[rows, block] += common[rows] @ self.table[block]
+            for i, (starts, rows, values) in enumerate(others):
+                # Neighbouring blocks are read in one go.
+                edges = np.flatnonzero(np.diff(chosen[i], prepend=False, append=False))
+                if len(edges) and len(rows):
+                    at = begins[rows[:, None], edges].astype(np.int64)
+                    sizes = (at[:, 1::2] - at[:, ::2]).ravel()
+                    scores[i] += self.gathered((at[:, ::2] + starts[:, None]).ravel(), sizes, np.repeat(values, len(edges) // 2)).reshape(-1, BLOCK)
+            read |= chosen
+            held = np.flatnonzero(own >= 0)
+            scores[held, own[held] // BLOCK, own[held] % BLOCK] = 0
+            for i in np.flatnonzero(chosen.any(axis=1)).tolist() if most < self.n_blocks else ():
+                known = scores[i, read[i]].ravel()
+                least[i] = np.partition(known, -k)[-k] if len(known) > k else 0
+        return scores.reshape(len(vectors), -1)[:, : self.n_examples]
 
     def nearest_of_each(self, vectors: list[Vector], k: int, leave_out: list[int] | None = None) -> list[list[tuple[float, int]]]:
         """For each vector the ``k`` examples of highest cosine above 0, best first; of equal ones, the earlier.
@@ -162,10 +240,9 @@ class Neighbours:
         """
         found = []
         for i in range(0, len(vectors), AT_ONCE):
-            scores = np.round(self.cosines(vectors[i : i + AT_ONCE]), DIGITS)
-            own = np.array(leave_out[i : i + AT_ONCE] if leave_out else [-1] * len(scores))
-            scores[np.flatnonzero(own >= 0), own[own >= 0]] = 0
-            for row in scores:
+            part = vectors[i : i + AT_ONCE]
+            own = np.array(leave_out[i : i + AT_ONCE] if leave_out else [-1] * len(part))
+            for row in np.round(self.compare(part, k, own), DIGITS):
                 least = np.partition(row, -k)[-k] if len(row) > k else 0
                 above = np.flatnonzero(row > max(least, 0))
                 equal = np.flatnonzero(row == least)[: k - len(above)] if least > 0 else above[:0]
@@ -177,6 +254,24 @@ class Neighbours:
         return self.nearest_of_each([(terms, values)], k)[0]
 
 
+def similar_together(vectors: list[Vector], sizes: np.ndarray) -> np.ndarray:
+    """An order of examples in which similar ones lie together, so that few blocks hold what a text is like.
+
+    Each example joins the most similar of ``GROUPS`` examples, spread evenly over
+    all, by the terms that more than ``FEW`` examples have (``sizes``).
+    """
+    centres = np.unique(np.linspace(0, len(vectors) - 1, min(GROUPS, len(vectors))).astype(int))
+    # The first row is that of all other terms.
+    row = np.where(sizes > FEW, np.cumsum(sizes > FEW), 0)
+    table = np.zeros((row.max(initial=0) + 1, len(centres)), np.float32)
+    for column, centre in enumerate(centres):
+        terms, weights = vectors[centre]
+        table[row[terms], column] = weights
+    table[0] = 0
+    groups = [int((weights @ table[row[terms]]).argmax()) if len(terms) else -1 for terms, weights in vectors]
+    return np.argsort(groups, kind="stable")
+
+
 @dataclass
 class ToxicityModel:
     """Labelled examples, their terms, and the curve from votes to probabilities."""
@@ -204,7 +299,7 @@ class Judge:
         """With ``doc_ids``, no document is judged by its own label."""
         model = self.model
         found: list[tuple[float, list[int]]] = [(model.unmatched, [])] * len(texts)
-        counts = {i: c for i, c in enumerate(map(self.counts, texts)) if c}
+        counts = {i: c for i, c in enumerate(map(self.counts, texts)) if len(c[0])}
         own = [model.places.get(doc_ids[i], -1) for i in counts] if doc_ids else None
         near_each = model.index.nearest_of_each([tfidf(c, model.weights) for c in counts.values()], NEIGHBOURS, own)
         for i, near in zip(counts, near_each, strict=True):
@@ -214,14 +309,14 @@ class Judge:
         return found
 
 
-def tfidf(counts: dict[int, int], weights: np.ndarray) -> Vector:
+def tfidf(counts: Vector, weights: np.ndarray) -> Vector:
     """Known terms and their weights, scaled so that all terms of the text have length 1.
 
     The last of ``weights`` is that of a term no example has. Such terms match
     nothing, but a text that has many of them is less like any example.
     """
-    terms = np.maximum(np.fromiter(counts, np.int64, len(counts)), -1)
-    values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * weights[terms]
+    terms = np.maximum(counts[0], -1)
+    values = (1 + np.log(counts[1])) * weights[terms]
     known = terms >= 0
     return terms[known], values[known] / math.sqrt(float(values @ values))
 
@@ -339,29 +434,32 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), [], {}, np.zeros(0), nothing, share, np.zeros(1), np.full(1, share))
     # In order of ids, so that the same examples always make the same model.
     found = examples.select("doc_id", "doc_ids", "label").orderBy("doc_id").toArrow()
-    ids, labels_of = found["doc_id"].to_pylist(), found["label"].to_numpy().astype(float)
-    places = {doc_id: place for place, of_text in enumerate(found["doc_ids"].to_pylist()) for doc_id in of_text}
+    ids, copies, labels_of = found["doc_id"].to_pylist(), found["doc_ids"].to_pylist(), found["label"].to_numpy().astype(float)
     counted = count_terms(examples)
     terms = counted["term"].to_numpy()
     weights = term_weights(counted["clean"].to_numpy(), counted["toxic"].to_numpy(), clean, toxic).astype(np.float32)
     sizes = counted["clean"].to_numpy() + counted["toxic"].to_numpy()
     del counted, found
     spark = examples.sparkSession
-    known = spark.sparkContext.broadcast((terms, weights, places))
+    known = spark.sparkContext.broadcast((terms, weights))
 
     def find(batches: Batches) -> Batches:
-        terms, weights, places = known.value
+        terms, weights = known.value
         counts = TermCounts(terms)
         for batch in batches:
-            found = [tfidf(c, weights) if c else (np.zeros(0), np.zeros(0)) for c in map(counts, batch.column("text").to_pylist())]
+            found = [tfidf(c, weights) if len(c[0]) else (np.zeros(0), np.zeros(0)) for c in map(counts, batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([
-                pa.array([places[i] for i in batch.column("doc_id").to_pylist()], pa.int64()),
+                batch.column("doc_id"),
                 pa.array([t for t, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32())),
-            ], ["place", "terms", "weights"])
+            ], ["doc_id", "terms", "weights"])
 
-    rows = examples.select("doc_id", "text").mapInArrow(find, "place LONG, terms ARRAY<INT>, weights ARRAY<FLOAT>").toArrow()
+    rows = examples.select("doc_id", "text").mapInArrow(find, "doc_id LONG, terms ARRAY<INT>, weights ARRAY<FLOAT>").toArrow()
     vectors = list(zip(lists(rows["terms"]), lists(rows["weights"]), strict=True))
-    index = Neighbours.of((vectors[i] for i in np.argsort(rows["place"].to_numpy())), sizes, len(ids))
+    vectors = [vectors[i] for i in np.argsort(rows["doc_id"].to_numpy())]
+    order = similar_together(vectors, sizes)
+    index = Neighbours.of((vectors[i] for i in order), sizes, len(ids))
+    ids, labels_of = [ids[i] for i in order], labels_of[order]
+    places = {doc_id: place for place, i in enumerate(order) for doc_id in copies[i]}
     del rows, vectors
     with_terms = np.bincount(index.examples, minlength=len(ids)) > 0
     unmatched = (toxic - labels_of[with_terms].sum() + share) / ((~with_terms).sum() + 1)
@@ -372,7 +470,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         model = shared.value
         counts = TermCounts(model.terms)
         for batch in batches:
-            each = [(label, model.places[doc_id], tfidf(c, model.weights)) for doc_id, label, c in zip(batch.column("doc_id").to_pylist(), batch.column("label").to_pylist(), map(counts, batch.column("text").to_pylist()), strict=True) if c]
+            each = [(label, model.places[doc_id], tfidf(c, model.weights)) for doc_id, label, c in zip(batch.column("doc_id").to_pylist(), batch.column("label").to_pylist(), map(counts, batch.column("text").to_pylist()), strict=True) if len(c[0])]
             near = model.index.nearest_of_each([v for _, _, v in each], NEIGHBOURS, [place for _, place, _ in each])
             votes = [(float(label), vote(n, model.toxic, model.unmatched)) for (label, _, _), n in zip(each, near, strict=True) if n]
             yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in votes], pa.float64()) for i in (0, 1)], ["label", "vote"])
