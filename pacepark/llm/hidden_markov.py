@@ -130,6 +130,11 @@ def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.cumsum(sizes) - sizes, sizes
 
 
+def lists_of(parts: list, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """``values`` as a list for each of ``parts``, as long as that."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)], dtype=np.int32)), pa.array(values))
+
+
 def windows(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Cut texts into windows; yields starts, sizes and whether a text begins there, the longest first."""
     per_text = -(-sizes // WINDOW)
@@ -204,8 +209,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (add-one word
     frequencies) and score (the model), both log10 probabilities of the text.
     Tokens are words in lower case and one end per text, so a null or empty text
-    is one token. Repeated rows score alike; rows without an id share the
-    average of their rare words. With nothing to learn from, all words are
+    is one token. Repeated rows score alike, and rows that share an id or have none
+    are scored each by its own text. With nothing to learn from, all words are
     unknown.
     """
     spark = docs.sparkSession
@@ -229,34 +234,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, 512):
                 part = batch.slice(i, 512)
-                found = [np.fromiter(map(places.__getitem__, tokens_of(t)), np.int32) for t in part.column("text").to_pylist()]
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                frequent_part = [(float(base[f].sum()), int((f >= SHARED).sum())) for f in found]
+                tokens = list(map(tokens_of, part.column("text").to_pylist()))
+                found = [np.fromiter(map(places.__getitem__, words), np.int32, len(words)) for words in tokens]
+                own = [(float(base[f].sum()), int((f >= SHARED).sum())) for f in found]
+                rare = [Counter(words[i] for i in np.flatnonzero(f < SHARED)) for words, f in zip(tokens, found, strict=True)]
+                rare_words = [word for of_text in rare for word in of_text]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("learn"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found))), *(pa.array(c) for c in zip(*frequent_part, strict=True))],
-                    ["doc_id", "learn", "places", "own_base", "own_known"],
-                )
-
-    def rare_words(batches: Batches) -> Batches:
-        places, _ = known.value
-        for batch in batches:
-            for i in range(0, batch.num_rows, 512):
-                part = batch.slice(i, 512)
-                ids, words, numbers = [], [], []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    # An empty word for each row tells how many rows have this id.
-                    found = {b"": 1} | Counter(w for w in tokens_of(text) if w not in places)
-                    ids += [doc_id] * len(found)
-                    words += found
-                    numbers += found.values()
-                shared = [places[w] for w in words]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(words, pa.binary()), pa.array(shared, pa.int32()), pa.array(numbers, pa.int32())],
-                    ["doc_id", "word", "place", "n"],
+                    [
+                        part.column("doc_id"),
+                        lists_of(found, np.concatenate(found)),
+                        *(pa.array(c) for c in zip(*own, strict=True)),
+                        lists_of(rare, pa.array(rare_words, pa.binary())),
+                        lists_of(rare, pa.array([places[word] for word in rare_words], pa.int32())),
+                        lists_of(rare, pa.array([n for of_text in rare for n in of_text.values()], pa.int32())),
+                        part.column("learn"),
+                    ],
+                    ["doc_id", "places", "own_base", "own_known", "word", "place", "n", "learn"],
                 )
 
+    # Rare words are joined to their counts later, by a number for each stored row: ids may repeat.
+    encoded = "doc_id LONG, places ARRAY<INT>, own_base DOUBLE, own_known LONG, word ARRAY<BINARY>, place ARRAY<INT>, n ARRAY<INT>, learn BOOLEAN"
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    texts = written(docs.mapInArrow(encode, "doc_id LONG, learn BOOLEAN, places ARRAY<INT>, own_base DOUBLE, own_known LONG"), "encoded-texts")
+    texts = written(docs.mapInArrow(encode, encoded).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     model = StateModel.unlike_states(totals)
     learnt = texts.where("learn")
     done, before, likelihood = 0, -np.inf, 0.0
@@ -285,28 +284,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
         .when(seen > 0, F.log10((seen - discount) / F.col("place_n")))
         .otherwise(F.log10(discount * F.col("place_words") / F.col("place_n")))
     )
-    marker = F.octet_length("word") == 0
     rare_scores = (
-        docs.select("doc_id", "text")
-        .mapInArrow(rare_words, "doc_id LONG, word BINARY, place INT, n INT")
+        texts.select(F.col("row").alias("of"), F.inline(F.arrays_zip("word", "place", "n")))
         .join(rare.select("word", F.col("n").alias("count")), "word", "left")
         .join(F.broadcast(in_place), "place", "left")  # SHARED rows at most
-        .groupBy(F.col("doc_id").alias("of"))
+        .groupBy("of")
         .agg(
-            F.sum(F.when(marker, 1).otherwise(0)).alias("rows"),
-            F.sum(F.when(marker, 0.0).otherwise(F.col("n") * F.log10((seen + 1) / all_tokens))).alias("rare_base"),
-            F.sum(F.when(marker, 0.0).otherwise(F.col("n") * share)).alias("rare_share"),
-            F.sum(F.when(~marker & (seen > 0), F.col("n")).otherwise(0)).alias("rare_known"),
+            F.sum(F.col("n") * F.log10((seen + 1) / all_tokens)).alias("rare_base"),
+            F.sum(F.col("n") * share).alias("rare_share"),
+            F.sum(F.when(seen > 0, F.col("n")).otherwise(0)).alias("rare_known"),
         )
     )
-    scored = texts.mapInArrow(forward, "doc_id LONG, learn BOOLEAN, own_base DOUBLE, own_known LONG, n_tokens LONG, states DOUBLE")
-    return scored.join(rare_scores, F.col("doc_id").eqNullSafe(F.col("of"))).select(
+    scored = texts.select("row", "doc_id", "places", "own_base", "own_known").mapInArrow(
+        forward, "row LONG, doc_id LONG, own_base DOUBLE, own_known LONG, n_tokens LONG, states DOUBLE"
+    )
+    # Texts without rare words have no row there.
+    return scored.join(rare_scores, F.col("row") == F.col("of"), "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("own_known") + F.col("rare_known") / F.col("rows")).cast("long").alias("n_known"),
+        (F.col("own_known") + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("own_base") + F.col("rare_base") / F.col("rows")).alias("base_score"),
-        (F.col("states") + F.col("rare_share") / F.col("rows")).alias("score"),
+        (F.col("own_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("states") + F.coalesce("rare_share", F.lit(0.0))).alias("score"),
     )
 
 

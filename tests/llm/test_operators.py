@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -154,6 +155,34 @@ def test_block_search_is_exact():
         assert np.allclose(got, np.sort(rows @ query)[::-1][:10])
 
 
+def test_blocks_that_cannot_matter_are_skipped(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 100)
+    rng = np.random.default_rng(5)
+    # Twenty groups with terms of their own; all share some light terms, and each vector has rare ones.
+    vectors = []
+    for i in range(3000):
+        parts = [rng.integers(0, 50, 5), 50 + 60 * (i % 20) + rng.integers(0, 60, 40), rng.integers(1250, 60_050, 3)]
+        terms = np.unique(np.concatenate(parts))
+        weights = (rng.random(len(terms)) + 0.1) * np.where(terms < 50, 0.1, 1)
+        vectors.append((terms, weights / np.linalg.norm(weights)))
+    sizes = np.bincount(np.concatenate([t for t, _ in vectors]), minlength=60_050)
+    order = toxicity.similar_together(vectors, sizes)
+    assert sorted(order) == list(range(3000))
+    vectors = [vectors[i] for i in order]
+    index = toxicity.Neighbours.of(vectors, sizes, 3000)
+    dense = np.zeros((3000, 60_050), np.float32)
+    for row, (terms, weights) in zip(dense, vectors, strict=True):
+        row[terms] = weights
+    asked = list(range(0, 3000, 61))
+    want = dense[asked] @ dense.T
+    want[np.arange(len(asked)), asked] = 0
+    for row, found in zip(want, index.nearest_of_each([vectors[i] for i in asked], 10, asked), strict=True):
+        assert np.allclose([score for score, _ in found], np.sort(row)[::-1][:10], atol=2e-6)
+        assert np.allclose([score for score, _ in found], row[[i for _, i in found]], atol=2e-6)
+    # Most blocks were never read: they lack what their common terms would add.
+    assert (index.compare([vectors[i] for i in asked], 10, np.array(asked)) > 0).mean() < 0.5 * (want > 0).mean()
+
+
 def test_similar_groups_match_brute_force(spark, odd_docs):
     rows = {r.doc_id: r.text for r in odd_docs.dropDuplicates(["doc_id"]).collect()}
     for group in range(6):
@@ -251,6 +280,23 @@ def test_language_model_beats_word_frequencies(spark, data_root):
     assert (found.score > found.base_score).mean() > 0.95
 
 
+def test_counts_and_base_scores_match_brute_force(spark):
+    texts = [None, "", " \t", "A b a", "a b", "new words only", "b " * 3000, "b"]
+    rows = [(i, t, i != 5) for i, t in enumerate(texts)] + [(7, "other new text", False), (None, "a", True), (7, "b", True)]
+    counts = Counter(w for _, t, learn in rows if learn for w in [*(t or "").lower().split(), "\n"])
+    total = sum(counts.values())
+    want = []
+    for i, text, _ in rows:
+        tokens = [*(text or "").lower().split(), "\n"]
+        base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens)
+        want.append((i or -1, len(tokens), sum(w in counts for w in tokens), total, round(base, 6)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = hidden_markov.score_texts(docs).collect()
+    assert sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == sorted(want)
+    assert all(np.isfinite(r.score) and r.score < 0 for r in found)
+    assert hidden_markov.score_texts(docs.limit(0)).count() == 0
+
+
 def test_every_round_learns_from_all_texts(spark, monkeypatch):
     sizes = []
     monkeypatch.setattr(hidden_markov, "train_once", lambda texts, model: (sizes.append(texts.count()) or model, 0.0))
