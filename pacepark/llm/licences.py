@@ -48,10 +48,13 @@ NOTICES = {
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "Licensed under the LGPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     ],
     "AGPL": [
         "Licensed under the GNU Affero General Public License, version 3.",
         "Licensed under the AGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
     ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -61,6 +64,7 @@ NOTICES = {
     "CC-BY-SA": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Text is available under the Creative Commons Attribution-ShareAlike License",
     ],
     "CC-BY-NC": [
         "Licensed under CC BY-NC 4.0.",
@@ -86,6 +90,12 @@ NOTICES = {
 NONE = "none"
 for _family, _name in {"MIT": "MIT", "Apache": "Apache 2.0", "BSD": "BSD", "GPL": "GPLv3", "LGPL": "LGPL", "AGPL": "AGPL", "MPL": "MPL"}.items():
     NOTICES[_family] += [f"{verb} under {_name}" for verb in ("Distributed", "Licensed", "Released")]
+# How source files name each family after "SPDX-License-Identifier:".
+for _family, _name in {
+    "MIT": "MIT", "Apache": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL": "GPL-2.0-only", "LGPL": "LGPL-2.1-or-later", "AGPL": "AGPL-3.0-only",
+    "MPL": "MPL-2.0", "CC-BY": "CC-BY-4.0", "CC-BY-SA": "CC-BY-SA-4.0", "CC-BY-NC": "CC-BY-NC-4.0", "CC-BY-ND": "CC-BY-ND-4.0", "CC0": "CC0-1.0",
+}.items():
+    NOTICES[_family].append(f"SPDX-License-Identifier: {_name}")
 FAMILIES = [NONE, *NOTICES]
 
 # Each notice has one of these; only sentences with them are classified. (In lower case, "mit" is a German word.)
@@ -148,13 +158,20 @@ class LicenceModel:
         """Likeliest family, its chance, and the largest share of one of its notices that is in the text.
 
         What reads as a notice, but of no family with ``LEAST_CHANCE``, has an unknown licence.
+        Families whose notices share most words are told apart by the notice that is most complete.
         """
         chances = self.chances(text)
         family = FAMILIES[int(chances.argmax())]
         chance = float(chances.max())
         if chance < LEAST_CHANCE:
             family, chance = UNKNOWN, 1 - float(chances[FAMILIES.index(NONE)])
-        return family, chance, self.likeness(text, family)
+        likeness = self.likeness(text, family)
+        if family not in (NONE, UNKNOWN):
+            grams = ngrams(text)
+            complete, _, closest = max((len(own & grams) / len(own), len(own), name) for name, own in self.notices if name != UNKNOWN)
+            if closest != family and complete >= max(CONFIRMED, likeness):
+                family, chance, likeness = closest, float(chances[FAMILIES.index(closest)]), complete
+        return family, chance, likeness
 
     def likeness(self, text: str, family: str) -> float:
         grams = ngrams(text)

@@ -343,6 +343,27 @@ the Free Software Foundation, either version 3 of the License, or
         assert found[0][-1] >= licences.CONFIRMED
 
 
+def test_families_that_share_words():
+    model = licences.train([" ".join(words(i, 30)) for i in range(300)])
+    header = """This {} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    texts = {
+        header.format("program", ""): "GPL",
+        header.format("library", "Lesser "): "LGPL",
+        header.format("program", "Lesser "): "LGPL",
+        header.format("program", "Affero "): "AGPL",
+        "Text is available under the Creative Commons Attribution-ShareAlike License": "CC-BY-SA",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL",
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL",
+        "SPDX-License-Identifier: Apache-2.0": "Apache",
+    }
+    assert {text: [family for _, _, family, *_ in model.find(text)] for text in texts} == {text: [family] for text, family in texts.items()}
+
+
 def test_notices_of_unlisted_licences():
     model = licences.train([" ".join(words(i, 30)) for i in range(300)])
     texts = {
