@@ -272,6 +272,15 @@ def calendar_streaks(activities: DataFrame) -> DataFrame:
     return interval_totals(intervals, days, ["athlete_id"])
 
 
+def calendar_top_streaks(activities: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` calendar-keyed streaks per athlete with the most activities, ranked."""
+    order = [F.desc("no_of_activities"), F.asc("streak_start_date"), F.asc("streak_end_date")]
+    rank = F.row_number().over(Window.partitionBy("athlete_id").orderBy(*order))
+    return calendar_streaks(activities).withColumn("streak_rank", rank).where(F.col("streak_rank") <= top).select(
+        "athlete_id", "streak_rank", "streak_start_date", "streak_end_date", "no_of_activities", "total_distance_covered"
+    )
+
+
 def pooled_top_streaks(activities: DataFrame, top: int = 5) -> DataFrame:
     """Top ``top`` calendar-keyed streaks over all athletes pooled.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacepark.operators import metrics, streaks, training
+from pacepark.operators import highlights, metrics, streaks, training
 from pacepark.session import use_utc
 from pacepark.sources.tables import read_table
 
@@ -152,6 +152,11 @@ def speed_percentiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.speed_percentiles_by_type(_activities(spark, tables_dir))
 
 
+def activity_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every activity against the athlete's own past: last as fast, record, means of the month before."""
+    return highlights.activity_highlights(_activities(spark, tables_dir))
+
+
 # Streaks -------------------------------------------------------------------
 
 
@@ -172,6 +177,11 @@ def athlete_streaks_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaks.calendar_streaks(_activities(spark, tables_dir))
 
 
+def athlete_top_streaks_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's top five streaks for each athlete instead of pooled."""
+    return streaks.calendar_top_streaks(_activities(spark, tables_dir))
+
+
 def current_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaks.current_streaks(_activities(spark, tables_dir))
 
@@ -431,6 +441,27 @@ SELECT g AS athlete_id, streak_start_date, streak_end_date, no_of_activities, to
 FROM ({_calendar_streaks_sql("athlete_id", "AND athlete_id IS NOT NULL")})
 """
 
+ATHLETE_TOP_STREAKS_CALENDAR_SQL = f"""
+SELECT athlete_id, row_number() OVER (
+         PARTITION BY athlete_id ORDER BY no_of_activities DESC, streak_start_date, streak_end_date
+       )::INTEGER AS streak_rank, streak_start_date, streak_end_date, no_of_activities, total_distance_covered
+FROM ({ATHLETE_STREAKS_CALENDAR_SQL})
+QUALIFY streak_rank <= 5
+"""
+
+ACTIVITY_HIGHLIGHTS_SQL = """
+WITH a AS (
+  SELECT id, athlete_id, type, start_date, average_speed, average_heart_rate FROM activities
+  WHERE type IS NOT NULL AND start_date IS NOT NULL AND average_speed IS NOT NULL
+)
+SELECT a.id, a.athlete_id, max(p.start_date) FILTER (p.average_speed >= a.average_speed) AS last_as_fast,
+       count(p.id) > 0 AND count(*) FILTER (p.average_speed >= a.average_speed) = 0 AS new_record,
+       avg(p.average_speed) FILTER (p.start_date >= a.start_date - INTERVAL 720 HOUR) AS month_speed,
+       avg(p.average_heart_rate) FILTER (p.start_date >= a.start_date - INTERVAL 720 HOUR) AS month_heart_rate
+FROM a LEFT JOIN a p ON p.athlete_id = a.athlete_id AND p.type = a.type AND p.start_date < a.start_date
+GROUP BY a.id, a.athlete_id, a.average_speed, a.start_date
+"""
+
 ACTIVITY_STREAKS_SQL = f"""
 SELECT streak_start_date, streak_end_date, no_of_activities, total_distance_covered
 FROM ({_calendar_streaks_sql("0", "")})

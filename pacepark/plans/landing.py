@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pacepark import schemas
 from pacepark.functions.dates import local_date, monday
-from pacepark.operators import cleanse, enrich, history, inferred, ingest, quality, storage, tokens, windows
+from pacepark.operators import cleanse, enrich, history, inferred, ingest, quality, refetch, storage, tokens, windows
 from pacepark.session import new_work_dir, use_utc
 from pacepark.sources.tables import read_table
 
@@ -103,6 +103,11 @@ def full_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed and cut-off activity requests to send again, each with its day and quarter-hour."""
+    return refetch.refetch_plan(_read(spark, tables_dir, "activity_responses"))
+
+
 def approx_weekly_active_athletes(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct athletes per local Monday week, from landed rows.
 
@@ -260,3 +265,31 @@ FROM sync_runs r JOIN activities a ON a.athlete_id = r.athlete_id
 WHERE r.job_name = 'activities_raw' AND r.load_type = 'I'
   AND a.start_date >= r.run_time - INTERVAL 7 DAY AND a.start_date < r.run_time
 """
+
+REFETCH_PLAN_SQL = """
+WITH r AS (
+  SELECT response_id, athlete_id, after_epoch AS a, before_epoch AS b, fetched_at,
+         least(before_epoch, epoch_us(fetched_at) // 1000000) AS e, per_page, body,
+         coalesce(status_code = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY', false) AS is_array
+  FROM activity_responses
+), k AS (
+  SELECT *, is_array AND (per_page IS NULL OR json_array_length(CASE WHEN is_array THEN body END) < per_page) AS complete FROM r
+), gaps AS (SELECT * FROM k WHERE NOT complete AND a < e),
+-- A gap is covered if its first second is, and every second at which a covering window ends inside it.
+points AS (
+  SELECT response_id, a AS t FROM gaps
+  UNION SELECT g.response_id, w.b FROM gaps g JOIN k w
+    ON w.complete AND w.athlete_id = g.athlete_id AND w.fetched_at > g.fetched_at AND w.b > g.a AND w.b < g.e
+), still_open AS (
+  SELECT DISTINCT g.* FROM gaps g JOIN points p USING (response_id)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM k w WHERE w.complete AND w.athlete_id = g.athlete_id AND w.fetched_at > g.fetched_at AND w.a <= p.t AND p.t < w.b
+  )
+), requests AS (
+  SELECT response_id, athlete_id, a AS f, CASE WHEN is_array THEN a + (e - a) // 2 ELSE e END AS t FROM still_open
+  UNION ALL SELECT response_id, athlete_id, a + (e - a) // 2, e FROM still_open WHERE is_array
+), numbered AS (SELECT *, row_number() OVER (ORDER BY response_id, f) - 1 AS n FROM requests WHERE f < t)
+SELECT response_id, athlete_id, f AS request_after, t AS request_before,
+       (n // 2000)::INTEGER AS send_day, (n % 2000 // 200)::INTEGER AS send_quarter
+FROM numbered
+"""

@@ -37,6 +37,8 @@ CASES = {
     "athlete_top_streaks": dashboard.ATHLETE_TOP_STREAKS_SQL,
     "current_streaks": dashboard.CURRENT_STREAKS_SQL,
     "athlete_streaks_calendar": dashboard.ATHLETE_STREAKS_CALENDAR_SQL,
+    "athlete_top_streaks_calendar": dashboard.ATHLETE_TOP_STREAKS_CALENDAR_SQL,
+    "activity_highlights": dashboard.ACTIVITY_HIGHLIGHTS_SQL,
     "activity_streaks": dashboard.ACTIVITY_STREAKS_SQL,
 }
 

@@ -15,6 +15,7 @@ CASES = {
     "token_check": (landing.token_check, landing.TOKEN_CHECK_SQL),
     "backfill_windows": (landing.backfill_windows, landing.BACKFILL_WINDOWS_SQL),
     "incremental_window": (landing.incremental_window, landing.INCREMENTAL_WINDOW_SQL),
+    "refetch_plan": (landing.refetch_plan, landing.REFETCH_PLAN_SQL),
     "token_refresh_apply": (pipelines.token_refresh_apply_job, pipelines.TOKEN_REFRESH_APPLY_SQL),
 }
 
