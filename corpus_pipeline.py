@@ -15,8 +15,11 @@ be started again from the output of the one before it.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacepark.llm import bpe, exact_dedup, jaccard_join, mixing, toxicity
 from pacepark.llm.common import written
@@ -61,9 +64,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``, each written before the next one reads it."""
+def run_stages(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Name and output of each stage, written before the next one reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"corpus-{name}")
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over ``documents``; returns what the last one wrote."""
+    *_, (_, docs) = run_stages(spark, sf_dir)
     return docs
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over ``documents``, with the rows and the different documents that each one keeps.
+
+    The source mix repeats documents, so from there on rows and documents differ.
+    """
+    steps = [("documents", read_table(spark, sf_dir, "documents")), *run_stages(spark, sf_dir)]
+    counts = [
+        docs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("doc_id").alias("documents")).select(
+            F.lit(number).alias("step"), F.lit(name).alias("stage"), "rows", "documents"
+        )
+        for number, (name, docs) in enumerate(steps)
+    ]
+    return reduce(DataFrame.unionByName, counts)
