@@ -33,3 +33,16 @@ def test_stages_keep_columns_and_drop_copies(spark, odd_docs, empty):
     else:
         # The toxic text and its copy go; then five different texts, the clean ones and three near copies stay.
         assert sizes[:3] == [43, 38, 36] and sizes[4] == sizes[3] > 0
+
+
+def test_report_counts_every_stage(spark, odd_docs, monkeypatch):
+    folder = new_work_dir(spark, "tables")
+    odd_docs.write.parquet(f"{folder}/documents.parquet")
+    # Two plain stages in place of the real ones: one drops a document, one repeats all.
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [
+        ("fewer", lambda _, docs, __: docs.where("doc_id <> 1")), ("twice", lambda _, docs, __: docs.unionAll(docs)),
+    ])
+    found = [tuple(r) for r in corpus_pipeline.report(spark, folder).orderBy("step").collect()]
+    rows, fewer = odd_docs.count(), odd_docs.where("doc_id <> 1")
+    ids = odd_docs.select("doc_id").where("doc_id IS NOT NULL").distinct().count()
+    assert found == [(0, "documents", rows, ids), (1, "fewer", fewer.count(), ids - 1), (2, "twice", 2 * fewer.count(), ids - 1)]
