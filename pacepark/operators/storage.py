@@ -38,10 +38,9 @@ class DuplicateKeyError(ValueError):
 
 def read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A written table, with columns added over time read as NULL in old files."""
-    reader = spark.read.option("mergeSchema", "true")
     if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -67,6 +66,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def note(spark: SparkSession, folder: str, name: str) -> None:
+    """Leave an empty file ``name`` in ``folder``, as a sign that a step is done."""
+    files, at = _file_system(spark, folder)
+    files.create(at(f"{folder}/{name}")).close()
+
+
+def notes(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files that :func:`note` left in ``folder``."""
+    files, at = _file_system(spark, folder)
+    return {f.getPath().getName() for f in files.listStatus(at(folder))} if files.exists(at(folder)) else set()
+
+
 def swap_in(spark: SparkSession, path: str, staged: str, folders: Iterable[str] = ("",)) -> None:
     """Put ``folders`` of ``staged`` in place of those of the table at ``path``.
 
@@ -202,6 +213,8 @@ def merge_upsert(
     keep_on_update: Iterable[str] = (),
     column: str = PARTITION,
     stored: DataFrame | None = None,
+    is_stored: bool = False,
+    table_schema: StructType | None = None,
 ) -> list[dt.date | None]:
     """Upsert ``source`` into the table at ``path`` by ``key``; never delete.
 
@@ -213,15 +226,18 @@ def merge_upsert(
 
     With ``stored``, the rows to update lie there instead and stay as they
     are: ``path`` gets only the rewritten partitions (see :func:`overlaid`).
+    ``is_stored`` says that ``source`` reads a written table and holds each key once.
+    ``table_schema``, if known, saves a look into every file of the table.
     """
     key = list(key)
     finish_swap(spark, path)
-    # The source is read several times below: write it once so its plan
-    # (parsing, ranking, model calls) is never evaluated twice.
-    overwrite(source, f"{staging}/source")
-    source = spark.read.schema(source.schema).parquet(f"{staging}/source")
-    reject_duplicate_keys(source, key)
-    target = read(spark, path) if stored is None else stored
+    if not is_stored:
+        # The source is read several times below: write it once so its plan
+        # (parsing, ranking, model calls) is never evaluated twice.
+        overwrite(source, f"{staging}/source")
+        source = spark.read.schema(source.schema).parquet(f"{staging}/source")
+        reject_duplicate_keys(source, key)
+    target = read(spark, path, table_schema) if stored is None else stored
     kept_cols = [c for c in keep_on_update if c not in source.columns and c in target.columns]
     hits = target.select(*key, column, *kept_cols).join(source.select(*key), key, "left_semi")
     values = {r[0] for r in hits.select(column).union(source.select(column)).distinct().collect()}

@@ -244,9 +244,7 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
     """
     use_utc(spark)
     progress = f"{work_dir}/merged_dates"
-    done: set[str] = set()
-    if storage.exists(spark, progress):
-        done = {str(r[0]) for r in spark.read.parquet(progress).collect()}
+    done = storage.notes(spark, progress)
     prepared = f"{work_dir}/replay_source"
     if not storage.exists(spark, f"{prepared}/_SUCCESS"):
         classified = cleanse.classify(landing, "athlete_activities")
@@ -271,6 +269,8 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
     source = storage.read(spark, prepared)
     days = sorted(str(r[0]) for r in source.select("run_date").distinct().collect() if r[0] is not None)
     todo = [d for d in days if d not in done]
+    storage.finish_swap(spark, table_path)
+    schema = storage.add_missing_columns(storage.read(spark, table_path), source).schema
     merged = []
     for i in range(0, len(todo), max(1, dates_per_merge)):
         group = todo[i:i + max(1, dates_per_merge)]
@@ -278,9 +278,9 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
         if len(group) > 1:
             rows = cleanse.latest_per_key(rows, ["id"], [F.col("run_date").desc()])
         storage.merge_upsert(spark, table_path, rows.select(*schemas.ACTIVITY_COLUMNS),
-                             f"{work_dir}/staging-{uuid.uuid4().hex[:8]}")
-        spark.createDataFrame([(dt.date.fromisoformat(d),) for d in group], "run_date date").write.mode(
-            "append").parquet(progress)
+                             f"{work_dir}/staging-{uuid.uuid4().hex[:8]}", is_stored=True, table_schema=schema)
+        for day in group:
+            storage.note(spark, progress, day)
         merged.extend(group)
     return merged
 
@@ -402,7 +402,7 @@ def activities_out_of_order_merge_job(spark: SparkSession, tables_dir: str) -> D
     return storage.overlaid(spark, stored, f"{work}/activities", changed).select(*schemas.ACTIVITY_COLUMNS)
 
 
-def activities_history_replay_job(spark: SparkSession, tables_dir: str, dates_per_merge: int = 16) -> DataFrame:
+def activities_history_replay_job(spark: SparkSession, tables_dir: str, dates_per_merge: int = 1) -> DataFrame:
     """Replay every landed run date, in order, onto a copy of activities."""
     use_utc(spark)
     work = new_work_dir(spark, "history-replay")
