@@ -31,6 +31,9 @@ RUN_CLOCK = dt.time(4, 30, 40)
 # Column of the current table that holds the payload a merged row was read from.
 SOURCE_PAYLOAD = "source_payload"
 
+# Changes are named by run date: the last one merged wins, and any wins over the table.
+LAST_MERGED = [F.col(storage.CHANGE).desc_nulls_last()]
+
 # Landed rows as read back, also when a run landed none.
 PROFILE_RAW_SCHEMA = "athlete_profile variant, run_time timestamp, run_date date"
 ACTIVITY_RAW_SCHEMA = "athlete_activities variant, run_time timestamp, run_date date"
@@ -241,6 +244,11 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
     them: the merge has no recency check, so this equals merging them one
     by one. Merged dates are recorded under ``{work_dir}/merged_dates``; a
     rerun after a stop skips them and resumes with the next unmerged date.
+
+    A run date fetches activities of many earlier ones again, so rewriting
+    their partitions would write most of the table for every date. Each merge is
+    therefore a change beside the table (:func:`replayed` reads the table as of
+    the last merged date), and the table is rewritten once, after the last.
     """
     use_utc(spark)
     progress = f"{work_dir}/merged_dates"
@@ -269,22 +277,32 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
     source = storage.read(spark, prepared)
     days = sorted(str(r[0]) for r in source.select("run_date").distinct().collect() if r[0] is not None)
     todo = [d for d in days if d not in done]
-    storage.finish_swap(spark, table_path)
-    schema = storage.add_missing_columns(storage.read(spark, table_path), source).schema
     merged = []
     for i in range(0, len(todo), max(1, dates_per_merge)):
         group = todo[i:i + max(1, dates_per_merge)]
         rows = source.where(F.col("run_date").isin([dt.date.fromisoformat(d) for d in group]))
         if len(group) > 1:
             rows = cleanse.latest_per_key(rows, ["id"], [F.col("run_date").desc()])
-        storage.merge_upsert(spark, table_path, rows.select(*schemas.ACTIVITY_COLUMNS),
-                             f"{work_dir}/staging-{uuid.uuid4().hex[:8]}", is_stored=True, table_schema=schema)
+        storage.put_change(rows.select(*schemas.ACTIVITY_COLUMNS), table_path, group[-1])
         for day in group:
             storage.note(spark, progress, day)
         merged.extend(group)
+
+    def fold(changes: DataFrame) -> None:
+        newest = cleanse.latest_per_key(changes, ["id"], LAST_MERGED).drop(storage.CHANGE)
+        storage.merge_upsert(spark, table_path, newest, f"{work_dir}/staging-{uuid.uuid4().hex[:8]}")
+
+    storage.fold_changes(spark, table_path, source.select(*schemas.ACTIVITY_COLUMNS).schema, fold)
     return merged
 
 
+def replayed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current activities as of the last run date that :func:`replay_history` merged, also while it runs."""
+    storage.finish_swap(spark, table_path)
+    schema = storage.read(spark, table_path).select(*schemas.ACTIVITY_COLUMNS).schema
+    return storage.read_current(spark, table_path, schema, LAST_MERGED)
+
+
 def enrol_tokens(spark: SparkSession, refreshes: DataFrame, table_path: str, work_dir: str) -> DataFrame:
     """Append a row with an id of its own for every issued token whose key is not stored yet.
 

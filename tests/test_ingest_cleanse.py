@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,6 +234,38 @@ def test_history_replay_grouped_equals_one_merge_per_date_and_resumes(spark):
     assert by_id[1010][4] == "seed" and by_id[11][4] != "seed"
 
 
+def test_history_replay_writes_no_partition_again_for_every_date(spark, monkeypatch):
+    """Each later date fetches one more activity of the first again."""
+    from pacepark import schemas
+    from pacepark.plans import pipelines
+
+    days = [dt.date(2024, 4, 7) + dt.timedelta(days=7 * k) for k in range(10)]
+    raw = [(activity(i), days[0], run(days[0])) for i in range(10)]
+    raw += [(activity(k, kudos_count=k), day, run(day)) for k, day in enumerate(days) if k]
+    work = new_work_dir(spark, "test-replay-writes")
+    table = f"{work}/activities"
+    pipelines.materialize(spark.createDataFrame([], schemas.activity_schema()).union(
+        cleanse.latest_activities(spark.createDataFrame(raw[:1], LANDING)).withColumn("note", F.lit("seed"))), table)
+    landing = spark.createDataFrame(raw, LANDING)
+    put = storage.put_change
+
+    def stop(rows, path, name):
+        if name == str(days[3]):
+            raise RuntimeError("stopped")
+        put(rows, path, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "put_change", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipelines.replay_history(spark, landing, table, work)
+    merged = {r.id: r.run_date for r in pipelines.replayed(spark, table).collect()}
+    assert merged == {i: days[i] if i < 3 else days[0] for i in range(10)}
+    assert pipelines.replay_history(spark, landing, table, work) == [str(d) for d in days[3:]]
+    assert {r.id: r.run_date for r in storage.read(spark, table).collect()} == dict(enumerate(days))
+    staged = [os.path.join(root, f) for root, _, files in os.walk(work) for f in files if "/staging-" in root and f.endswith(".parquet")]
+    assert sum(pq.ParquetFile(f).metadata.num_rows for f in staged) <= 3 * 10
+
+
 def test_late_arrivals_count_from_the_first_fetch(spark):
     day = dt.date(2024, 4, 7)
     fetched = [(1, 7, 0), (1, 90, 0), (2, 6, 0), (2, 90, 0), (3, 8, 5)]
