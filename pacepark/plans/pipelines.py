@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacepark import schemas
@@ -31,9 +31,6 @@ RUN_CLOCK = dt.time(4, 30, 40)
 # Column of the current table that holds the payload a merged row was read from.
 SOURCE_PAYLOAD = "source_payload"
 
-# Changes are named by run date: the last one merged wins, and any wins over the table.
-LAST_MERGED = [F.col(storage.CHANGE).desc_nulls_last()]
-
 # Landed rows as read back, also when a run landed none.
 PROFILE_RAW_SCHEMA = "athlete_profile variant, run_time timestamp, run_date date"
 ACTIVITY_RAW_SCHEMA = "athlete_activities variant, run_time timestamp, run_date date"
@@ -232,6 +229,11 @@ def merge_run_dates(spark: SparkSession, landing: DataFrame, table_path: str, wo
     )
 
 
+def last_merged_order() -> list[Column]:
+    """Changes are named by run date: the last one merged wins, and any wins over the table."""
+    return [F.col(storage.CHANGE).desc_nulls_last()]
+
+
 def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, work_dir: str,
                    model: enrich.Model = enrich.rule_based_model, dates_per_merge: int = 1) -> list[str]:
     """Merge every landed run date in ascending order onto the current table.
@@ -289,7 +291,7 @@ def replay_history(spark: SparkSession, landing: DataFrame, table_path: str, wor
         merged.extend(group)
 
     def fold(changes: DataFrame) -> None:
-        newest = cleanse.latest_per_key(changes, ["id"], LAST_MERGED).drop(storage.CHANGE)
+        newest = cleanse.latest_per_key(changes, ["id"], last_merged_order()).drop(storage.CHANGE)
         storage.merge_upsert(spark, table_path, newest, f"{work_dir}/staging-{uuid.uuid4().hex[:8]}")
 
     storage.fold_changes(spark, table_path, source.select(*schemas.ACTIVITY_COLUMNS).schema, fold)
@@ -300,7 +302,7 @@ def replayed(spark: SparkSession, table_path: str) -> DataFrame:
     """The current activities as of the last run date that :func:`replay_history` merged, also while it runs."""
     storage.finish_swap(spark, table_path)
     schema = storage.read(spark, table_path).select(*schemas.ACTIVITY_COLUMNS).schema
-    return storage.read_current(spark, table_path, schema, LAST_MERGED)
+    return storage.read_current(spark, table_path, schema, last_merged_order())
 
 
 def enrol_tokens(spark: SparkSession, refreshes: DataFrame, table_path: str, work_dir: str) -> DataFrame:
