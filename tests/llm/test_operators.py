@@ -183,6 +183,33 @@ def test_blocks_that_cannot_matter_are_skipped(monkeypatch):
     assert (index.compare([vectors[i] for i in asked], 10, np.array(asked)) > 0).mean() < 0.5 * (want > 0).mean()
 
 
+def test_each_block_keeps_its_own_common_terms(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 50)
+    rng = np.random.default_rng(6)
+    # Four languages without a common word, one block each.
+    vectors = [(np.sort(50 * (i // toxicity.BLOCK) + rng.choice(50, 20, replace=False)), np.full(20, 20**-0.5)) for i in range(4 * toxicity.BLOCK)]
+    index = toxicity.Neighbours.of(vectors, np.full(200, 1), len(vectors))
+    assert [terms.tolist() for terms in index.commonest] == [list(range(i, i + 50)) for i in range(0, 200, 50)]
+    assert len(index.postings) == 0
+    found = index.compare(vectors[:5], 3, np.full(5, -1))
+    assert np.allclose(found[range(5), range(5)], 1) and not found[:, toxicity.BLOCK :].any()
+    assert index.cells is None  # held once, in the tables
+
+
+def test_terms_are_counted_alike_when_words_are_forgotten(monkeypatch):
+    terms = np.sort(toxicity.term_hashes(sorted({t for w in WORDS[:200] for t in toxicity.word_terms(w)})))
+    texts = [" ".join(words(i, 80)) for i in range(30)]
+    want = list(map(toxicity.TermCounts(terms), texts))
+    monkeypatch.setattr(toxicity, "MAX_WORDS", 100)
+    for text, (found, times), again in zip(texts, want, map(toxicity.TermCounts(terms), texts), strict=True):
+        counts = Counter(t for w in text.split() for t in toxicity.word_terms(w))
+        hashes = toxicity.term_hashes(list(counts)).tolist()
+        known = {h: n for h, n in zip(hashes, counts.values(), strict=True) if h in set(terms.tolist())}
+        assert dict(zip(terms[found[found >= 0]].tolist(), times[found >= 0].tolist(), strict=True)) == known
+        assert times.sum() == sum(counts.values()) and len(times) == len(counts)
+        assert np.array_equal(found, again[0]) and np.array_equal(times, again[1])
+
+
 def test_similar_groups_match_brute_force(spark, odd_docs):
     rows = {r.doc_id: r.text for r in odd_docs.dropDuplicates(["doc_id"]).collect()}
     for group in range(6):
