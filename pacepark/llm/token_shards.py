@@ -16,17 +16,17 @@ import base64
 import os
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacepark.llm.common import Batches, written
+from pacepark.llm.common import Batches, shared_files, shuffles_dropped, written
 from pacepark.session import new_work_dir
 from pacepark.sources.tables import read_table
 
@@ -34,6 +34,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTH = 1024
 PER_SHARD = 8192
+# Rounds in which shards are written. Only the sequences of one round lie in a shuffle at a time.
+ROUNDS = 2
 TOKEN = np.dtype("<u2")
 
 
@@ -132,15 +134,17 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = 0, le
     ahead = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))])
     order = Permutation(int(ahead[-1]), key)
 
-    def place(batches: Batches) -> Batches:
+    def place(batches: Batches, first: int, end: int) -> Batches:
+        """The sequences that belong into shards from ``first`` up to ``end``."""
         for batch in batches:
             places = order(ahead[batch.column("part").to_numpy()] + batch.column("number").to_numpy())
-            kept = batch.drop_columns(["part", "number"])
-            yield kept.append_column("place", pa.array(places)).append_column("shard", pa.array(places // per_shard))
+            shards = places // per_shard
+            placed = batch.drop_columns(["part", "number"]).append_column("place", pa.array(places)).append_column("shard", pa.array(shards))
+            yield placed.filter(pa.array((first <= shards) & (shards < end)))
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         rows = ((batch, i, shard) for batch in batches for i, shard in enumerate(batch.column("shard").to_pylist()))
-        files, root = pyarrow.fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
+        files, root = shared_files(folder)
         files.create_dir(root)
         for shard, members in groupby(rows, itemgetter(2)):
             name = f"shard-{shard:06d}.bin"
@@ -157,18 +161,24 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = 0, le
                 ["place", "shard", "offset", "n_tokens", "doc_ids"],
             )
 
-    placed = packed.mapInArrow(
-        place, "n_tokens INT, doc_ids ARRAY<LONG>, tokens BINARY, place LONG, shard LONG"
-    )
-    manifest = placed.repartition("shard").sortWithinPartitions("shard", "place").mapInArrow(
-        write, "place LONG, shard STRING, offset LONG, n_tokens INT, doc_ids ARRAY<LONG>"
-    )
-    return written(manifest, "shard-manifest")
+    def write_round(first: int, end: int) -> DataFrame:
+        placed = packed.mapInArrow(
+            lambda batches: place(batches, first, end), "n_tokens INT, doc_ids ARRAY<LONG>, tokens BINARY, place LONG, shard LONG"
+        )
+        manifest = placed.repartition("shard").sortWithinPartitions("shard", "place").mapInArrow(
+            write, "place LONG, shard STRING, offset LONG, n_tokens INT, doc_ids ARRAY<LONG>"
+        )
+        return written(manifest, "shard-manifest")
+
+    n_shards = -(-int(ahead[-1]) // per_shard)
+    at_once = max(1, -(-n_shards // ROUNDS))
+    with shuffles_dropped(docs.sparkSession):
+        return reduce(DataFrame.unionAll, [write_round(i, i + at_once) for i in range(0, max(1, n_shards), at_once)])
 
 
 def read_sequences(folder: str, first: int, count: int, length: int = LENGTH, per_shard: int = PER_SHARD) -> np.ndarray:
     """``count`` sequences of the training order from place ``first`` on, as rows of token ids."""
-    files, root = pyarrow.fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
+    files, root = shared_files(folder)
     size, found = length * TOKEN.itemsize, []
     while count > 0:
         shard, at = divmod(first, per_shard)

@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -345,6 +346,20 @@ def test_token_shards_round_trip(spark, odd_docs):
     assert (token_shards.read_sequences(folder, 45, 10, 64, 50) == token_shards.read_sequences(folder, 0, 55, 64, 50)[45:]).all()
 
 
+def test_shuffled_sequences_are_dropped_between_rounds(spark, odd_docs, tmp_path):
+    pytest.importorskip("tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.RANKS_FILE)
+    left = Path(spark._jvm.java.lang.System.getProperty("java.io.tmpdir"))
+
+    def shuffled() -> set[Path]:
+        return set(left.glob("blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    found = token_shards.write_shards(odd_docs, f"{tmp_path}/out", path, length=64, per_shard=50)
+    assert found.count() == found.select("place").distinct().count() > 50 * token_shards.ROUNDS
+    assert sum(f.stat().st_size for f in shuffled() - before if f.exists()) < 0.1 * sum(f.stat().st_size for f in (tmp_path / "out").iterdir())
+
+
 def test_licence_notices(spark):
     model = licences.train([" ".join(words(i, 30)) for i in range(300)])
     texts = ["Released under the MIT License.", None, "", "He lost his driving licence.", " ".join(words(3, 900)) + "\nLicensed under the Apache License, Version 2.0.\nmore"]
