@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import pickle
 import random
 from collections import Counter
 from pathlib import Path
@@ -197,6 +198,14 @@ def test_each_block_keeps_its_own_common_terms(monkeypatch):
     assert index.cells is None  # held once, in the tables
 
 
+def test_only_workers_hold_the_examples(spark):
+    docs = spark.createDataFrame([(i, " ".join(words(i, 200))) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    assert len(pickle.dumps(model)) < 20_000 < len(pickle.dumps(model.examples))
+    assert sorted(model.examples.ids) == list(range(200))
+
+
 def test_terms_are_counted_alike_when_words_are_forgotten(monkeypatch):
     terms = np.sort(toxicity.term_hashes(sorted({t for w in WORDS[:200] for t in toxicity.word_terms(w)})))
     texts = [" ".join(words(i, 80)) for i in range(30)]
