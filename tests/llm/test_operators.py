@@ -198,6 +198,15 @@ def test_each_block_keeps_its_own_common_terms(monkeypatch):
     assert index.cells is None  # held once, in the tables
 
 
+def test_tables_keep_only_the_weights_there_are():
+    rng = np.random.default_rng(12)
+    # Each example has 20 of the 2,000 terms of its block.
+    vectors = [(np.sort(rng.choice(2000, 20, replace=False)), np.full(20, 20**-0.5)) for _ in range(2 * toxicity.BLOCK)]
+    index = toxicity.Neighbours.of(vectors, np.full(2000, 1), len(vectors))
+    assert all(index.nearest(*vectors[i], 1) == [(1, i)] for i in (0, 300))
+    assert sum(part.nbytes for table in index.tables for part in table) == 8 * 20 * len(vectors)
+
+
 def test_only_workers_hold_the_examples(spark):
     docs = spark.createDataFrame([(i, " ".join(words(i, 200))) for i in range(200)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
