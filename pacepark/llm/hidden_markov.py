@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ WINDOWS_AT_ONCE = 4096
 # Words below this count say little of their own, however small the corpus.
 LEAST_COUNT = 5
 
+# A text's places are stored as the bytes of such numbers: every round reads them, and bytes are read as they are.
+PLACE = np.dtype("<i4")
+
 END = b"\n"  # no word holds white space
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -63,6 +67,11 @@ class StateModel:
     step: np.ndarray
     place: np.ndarray  # places by states
 
+    @cached_property
+    def by_state(self) -> np.ndarray:
+        """The places' probabilities with a row for each state, as long rows are quick to work on."""
+        return np.ascontiguousarray(self.place.T)
+
     @classmethod
     def from_counts(cls, start: np.ndarray, step: np.ndarray, place: np.ndarray) -> StateModel:
         """Relative frequencies; each state also has a word per place from the states' average."""
@@ -78,20 +87,25 @@ class StateModel:
         return cls.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 30 * np.eye(STATES), totals[:, None] * favour)
 
 
-def walk(model: StateModel, places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, before: np.ndarray | None = None):
+def walk(model: StateModel, places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, before: np.ndarray | None = None, words: list[np.ndarray] | None = None):
     """Scaled forward recursion over many sequences side by side, the longest first.
 
     Yields for every position the state probabilities of the sequences that
-    reach it, given their words so far, and the probability of the word there.
+    reach it, given their words so far, with a row for each state, and the
+    probability of the word there. The words' probabilities in each state are added to ``words``.
     """
     longest_first = -sizes
-    states = model.start if before is None else before
+    states = np.broadcast_to((model.start if before is None else before).T.reshape(STATES, -1), (STATES, len(sizes)))
+    onward, ones = np.ascontiguousarray(model.step.T), np.ones(STATES)
     for t in range(int(sizes[0]) if len(sizes) else 0):
         live = np.searchsorted(longest_first, -t)
-        states = states[:live] @ model.step if t else np.broadcast_to(states, (len(sizes), STATES))[:live]
-        states = states * model.place[places[starts[:live] + t]]
-        chance = states.sum(axis=1)
-        states = states / chance[:, None]
+        states = onward @ states[:, :live] if t else states[:, :live].copy()
+        here = model.by_state.take(places[starts[:live] + t], axis=1)
+        states *= here
+        if words is not None:
+            words.append(here)
+        chance = ones @ states
+        states /= chance
         yield states, chance
 
 
@@ -102,32 +116,38 @@ def expected_counts(model: StateModel, places: np.ndarray, starts: np.ndarray, s
     log likelihood under ``model`` is added to ``likelihoods``.
     """
     usual = np.linalg.matrix_power(model.step, 64)[0]
-    ahead = list(walk(model, places, starts, sizes, np.where(first[:, None], model.start, usual)))
+    words: list[np.ndarray] = []
+    ahead = list(walk(model, places, starts, sizes, np.where(first[:, None], model.start, usual), words))
     if likelihoods is not None:
         likelihoods.append(sum(float(np.log(chance).sum()) for _, chance in ahead))
-    step, weights = np.zeros((STATES, STATES)), np.zeros((int(sizes.sum()), STATES))
-    at, done = np.zeros(len(weights), np.int64), 0
-    back = np.ones((0, STATES))
+    step, weights = np.zeros((STATES, STATES)), np.empty((STATES, int(sizes.sum())))
+    at, done = np.empty(weights.shape[1], np.int64), 0
+    back = np.ones((STATES, len(sizes)))  # sequences that end later than others have their own value, all others 1
     for t in range(len(ahead) - 1, -1, -1):
         states, chance = ahead[t]
-        back = np.vstack([back, np.ones((len(states) - len(back), STATES))])
-        here = places[starts[: len(states)] + t]
-        at[done : done + len(states)] = here
-        weights[done : done + len(states)] = posterior = states * back
-        done += len(states)
+        live = len(chance)
+        at[done : done + live] = places[starts[:live] + t]
+        posterior = np.multiply(states, back[:, :live], out=weights[:, done : done + live])
+        done += live
         if t:
-            onward = model.place[here] * back / chance[:, None]
-            step += ahead[t - 1][0][: len(states)].T @ onward
-            back = onward @ model.step.T
-    place = np.column_stack([np.bincount(at, weights[:, s], len(model.place)) for s in range(STATES)])
-    return posterior[first].sum(axis=0), step * model.step, place
+            onward = words.pop()
+            onward *= back[:, :live]
+            onward /= chance
+            step += ahead[t - 1][0][:, :live] @ onward.T
+            np.matmul(model.step, onward, out=back[:, :live])
+    place = np.column_stack([np.bincount(at, of_state, len(model.place)) for of_state in weights])
+    return posterior[:, first].sum(axis=1), step * model.step, place
 
 
 def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All places of a batch of texts in a row, and where each text starts and how long it is."""
     column = batch.column("places")
-    sizes = np.diff(column.offsets.to_numpy())
-    return column.flatten().to_numpy(), np.cumsum(sizes) - sizes, sizes
+    _, ends, places = column.buffers()
+    if not len(column) or places is None:
+        return np.zeros(0, PLACE), np.zeros(len(column), np.int64), np.zeros(len(column), np.int64)
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1]
+    sizes = np.diff(ends).astype(np.int64) // PLACE.itemsize
+    return np.frombuffer(places, np.uint8)[ends[0] : ends[-1]].view(PLACE), np.cumsum(sizes) - sizes, sizes
 
 
 def lists_of(parts: list, values: pa.Array | np.ndarray) -> pa.ListArray:
@@ -235,14 +255,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for i in range(0, batch.num_rows, 512):
                 part = batch.slice(i, 512)
                 tokens = list(map(tokens_of, part.column("text").to_pylist()))
-                found = [np.fromiter(map(places.__getitem__, words), np.int32, len(words)) for words in tokens]
+                found = [np.fromiter(map(places.__getitem__, words), PLACE, len(words)) for words in tokens]
                 own = [(float(base[f].sum()), int((f >= SHARED).sum())) for f in found]
                 rare = [Counter(words[i] for i in np.flatnonzero(f < SHARED)) for words, f in zip(tokens, found, strict=True)]
                 rare_words = [word for of_text in rare for word in of_text]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
-                        lists_of(found, np.concatenate(found)),
+                        pa.array([f.tobytes() for f in found], pa.binary()),
                         *(pa.array(c) for c in zip(*own, strict=True)),
                         lists_of(rare, pa.array(rare_words, pa.binary())),
                         lists_of(rare, pa.array([places[word] for word in rare_words], pa.int32())),
@@ -253,7 +273,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 )
 
     # Rare words are joined to their counts later, by a number for each stored row: ids may repeat.
-    encoded = "doc_id LONG, places ARRAY<INT>, own_base DOUBLE, own_known LONG, word ARRAY<BINARY>, place ARRAY<INT>, n ARRAY<INT>, learn BOOLEAN"
+    encoded = "doc_id LONG, places BINARY, own_base DOUBLE, own_known LONG, word ARRAY<BINARY>, place ARRAY<INT>, n ARRAY<INT>, learn BOOLEAN"
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     texts = written(docs.mapInArrow(encode, encoded).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     model = StateModel.unlike_states(totals)

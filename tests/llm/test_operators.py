@@ -14,6 +14,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.conftest import duck, rows_of_duck, rows_of_spark
@@ -321,6 +322,28 @@ def test_forward_equals_sum_over_all_paths():
     assert np.isclose(start.sum(), 1) and np.isclose(step.sum(), 3) and np.isclose(place.sum(), 4)
 
 
+def test_expected_counts_equal_sums_over_all_paths():
+    rng = np.random.default_rng(13)
+    k = hidden_markov.STATES
+    model = hidden_markov.StateModel.from_counts(rng.random(k) * 9, rng.random((k, k)) * 9, rng.random((7, k)) * 50)
+    texts = [[3, 1, 6], [2, 2], [5]]
+    want = np.zeros(k), np.zeros((k, k)), np.zeros((7, k))
+    for text in texts:
+        paths = list(itertools.product(range(k), repeat=len(text)))
+        chances = np.array([model.start[p[0]] * np.prod(model.place[text, p]) * np.prod(model.step[p[:-1], p[1:]]) for p in paths])
+        for path, share in zip(paths, chances / chances.sum(), strict=True):
+            want[0][path[0]] += share
+            np.add.at(want[1], (path[:-1], path[1:]), share)
+            np.add.at(want[2], (text, path), share)
+    # As they are stored and read in every round, here from the middle of a batch.
+    stored = pa.array([np.array(t, hidden_markov.PLACE).tobytes() for t in [[4] * 9, *texts, [0]]], pa.binary())
+    places, starts, sizes = hidden_markov.flat(pa.RecordBatch.from_arrays([stored], ["places"]).slice(1, 3))
+    assert sizes.tolist() == [3, 2, 1] and places.tolist() == [3, 1, 6, 2, 2, 5]
+    (part,) = hidden_markov.windows(starts, sizes)
+    for found, expected in zip(hidden_markov.expected_counts(model, places, *part), want, strict=True):
+        assert np.allclose(found, expected)
+
+
 def test_language_model_beats_word_frequencies(spark, data_root):
     found = hidden_markov.document_scores(spark, os.path.join(data_root, "sf0.01")).where("held_out").toPandas()
     assert (found.score > found.base_score).mean() > 0.95
