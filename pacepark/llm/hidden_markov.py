@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,10 @@ class StateModel:
         """The places' probabilities with a row for each state, as long rows are quick to work on."""
         return np.ascontiguousarray(self.place.T)
 
+    def single(self) -> StateModel:
+        """The same model in single precision, which is quicker to count with and exact enough for that."""
+        return StateModel(*(part.astype(np.float32) for part in (self.start, self.step, self.place)))
+
     @classmethod
     def from_counts(cls, start: np.ndarray, step: np.ndarray, place: np.ndarray) -> StateModel:
         """Relative frequencies; each state also has a word per place from the states' average."""
@@ -96,7 +101,7 @@ def walk(model: StateModel, places: np.ndarray, starts: np.ndarray, sizes: np.nd
     """
     longest_first = -sizes
     states = np.broadcast_to((model.start if before is None else before).T.reshape(STATES, -1), (STATES, len(sizes)))
-    onward, ones = np.ascontiguousarray(model.step.T), np.ones(STATES)
+    onward, ones = np.ascontiguousarray(model.step.T), np.ones(STATES, model.step.dtype)
     for t in range(int(sizes[0]) if len(sizes) else 0):
         live = np.searchsorted(longest_first, -t)
         states = onward @ states[:, :live] if t else states[:, :live].copy()
@@ -119,10 +124,10 @@ def expected_counts(model: StateModel, places: np.ndarray, starts: np.ndarray, s
     words: list[np.ndarray] = []
     ahead = list(walk(model, places, starts, sizes, np.where(first[:, None], model.start, usual), words))
     if likelihoods is not None:
-        likelihoods.append(sum(float(np.log(chance).sum()) for _, chance in ahead))
-    step, weights = np.zeros((STATES, STATES)), np.empty((STATES, int(sizes.sum())))
+        likelihoods.append(sum(float(np.log(chance).sum(dtype=float)) for _, chance in ahead))
+    step, weights = np.zeros((STATES, STATES)), np.empty((STATES, int(sizes.sum())), model.step.dtype)
     at, done = np.empty(weights.shape[1], np.int64), 0
-    back = np.ones((STATES, len(sizes)))  # sequences that end later than others have their own value, all others 1
+    back = np.ones((STATES, len(sizes)), model.step.dtype)  # sequences that end later than others have their own value, all others 1
     for t in range(len(ahead) - 1, -1, -1):
         states, chance = ahead[t]
         live = len(chance)
@@ -136,7 +141,7 @@ def expected_counts(model: StateModel, places: np.ndarray, starts: np.ndarray, s
             step += ahead[t - 1][0][:, :live] @ onward.T
             np.matmul(model.step, onward, out=back[:, :live])
     place = np.column_stack([np.bincount(at, of_state, len(model.place)) for of_state in weights])
-    return posterior[:, first].sum(axis=1), step * model.step, place
+    return posterior[:, first].sum(axis=1, dtype=float), step * model.step, place
 
 
 def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +177,7 @@ def train_once(texts: DataFrame, model: StateModel) -> tuple[StateModel, float]:
 
     Returns the new model and the log likelihood of the texts under the old one.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(model.single())
     columns = [f"s{s}" for s in range(STATES)]
 
     def count(batches: Batches) -> Batches:
@@ -257,7 +262,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 tokens = list(map(tokens_of, part.column("text").to_pylist()))
                 found = [np.fromiter(map(places.__getitem__, words), PLACE, len(words)) for words in tokens]
                 own = [(float(base[f].sum()), int((f >= SHARED).sum())) for f in found]
-                rare = [Counter(words[i] for i in np.flatnonzero(f < SHARED)) for words, f in zip(tokens, found, strict=True)]
+                rare = [Counter(compress(words, (f < SHARED).tolist())) for words, f in zip(tokens, found, strict=True)]
                 rare_words = [word for of_text in rare for word in of_text]
                 yield pa.RecordBatch.from_arrays(
                     [

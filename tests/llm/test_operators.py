@@ -344,6 +344,19 @@ def test_expected_counts_equal_sums_over_all_paths():
         assert np.allclose(found, expected)
 
 
+def test_single_precision_counts_like_double():
+    rng = np.random.default_rng(5)
+    model = hidden_markov.StateModel.unlike_states(rng.pareto(1.0, 3000) * 100 + 1)
+    sizes = np.sort(rng.integers(1, hidden_markov.WINDOW, 200))[::-1]
+    part = rng.integers(0, 3000, sizes.sum()), np.cumsum(sizes) - sizes, sizes
+    assert all(states.dtype == chance.dtype == np.float32 for states, chance in hidden_markov.walk(model.single(), *part))
+    likelihoods: list[float] = []
+    counts = [hidden_markov.expected_counts(m, *part, sizes % 2 == 0, likelihoods) for m in (model, model.single())]
+    for double, single in zip(*counts, strict=True):
+        np.testing.assert_allclose(single, double, rtol=1e-4, atol=1e-5)
+    assert likelihoods[1] == pytest.approx(likelihoods[0], rel=1e-6)
+
+
 def test_language_model_beats_word_frequencies(spark, data_root):
     found = hidden_markov.document_scores(spark, os.path.join(data_root, "sf0.01")).where("held_out").toPandas()
     assert (found.score > found.base_score).mean() > 0.95
